@@ -134,3 +134,39 @@ nn AS (
   FROM nc JOIN nmax n USING (idx) LEFT JOIN tmax t USING (idx))
 SELECT patient_id, list(idx ORDER BY idx) AS feature_ids, list(value ORDER BY idx) AS feature_values
 FROM nn GROUP BY patient_id"""
+
+COHORT_STATISTICS_REPORT_SQL = _BASE + """,
+pp AS (
+  SELECT CASE WHEN d.patient_id IS NULL THEN 'alive' ELSE 'dead' END AS cohort,
+         count(*) AS n_events, count(DISTINCT event_date) AS n_encounters,
+         CAST(max(event_date) - min(event_date) AS INTEGER) AS record_length
+  FROM valid v LEFT JOIN dead d USING (patient_id)
+  GROUP BY v.patient_id, d.patient_id),
+m AS (
+  SELECT cohort, 'event_count' AS section, n_events::DOUBLE AS x FROM pp
+  UNION ALL SELECT cohort, 'encounter_count', n_encounters::DOUBLE FROM pp
+  UNION ALL SELECT cohort, 'record_length', record_length::DOUBLE FROM pp),
+tc AS (
+  SELECT CASE WHEN d.patient_id IS NULL THEN 'alive' ELSE 'dead' END AS cohort,
+         CASE WHEN starts_with(event_id, 'DIAG') THEN 'top_diag'
+              WHEN starts_with(event_id, 'LAB') THEN 'top_lab'
+              WHEN starts_with(event_id, 'DRUG') THEN 'top_drug' END AS section,
+         event_id, count(*) AS n
+  FROM valid v LEFT JOIN dead d USING (patient_id) GROUP BY ALL)
+SELECT section, cohort, 'avg' AS stat, NULL AS code, avg(x) AS value FROM m GROUP BY ALL
+UNION ALL SELECT section, cohort, 'min', NULL, min(x) FROM m GROUP BY ALL
+UNION ALL SELECT section, cohort, 'max', NULL, max(x) FROM m GROUP BY ALL
+UNION ALL SELECT section, cohort, 'median', NULL, quantile_cont(x, 0.5) FROM m
+          WHERE section = 'record_length' GROUP BY ALL
+UNION ALL SELECT section, cohort, CAST(rnk AS VARCHAR), event_id, n::DOUBLE FROM (
+  SELECT *, row_number() OVER (PARTITION BY section, cohort ORDER BY n DESC, event_id) AS rnk
+  FROM tc WHERE section IS NOT NULL) WHERE rnk <= 5"""
+
+PATIENT_EVENTS_INGEST_SQL = """
+SELECT patient_id, event_id, event_description, event_date,
+       CASE WHEN isnan(value) THEN NULL ELSE value END AS value, loaded_at,
+       CASE WHEN starts_with(event_id, 'DIAG') THEN 'DIAG'
+            WHEN starts_with(event_id, 'DRUG') THEN 'DRUG' ELSE 'LAB' END AS family
+FROM patient_events
+WHERE event_id IS NOT NULL AND event_date IS NOT NULL
+  AND (starts_with(event_id, 'DIAG') OR starts_with(event_id, 'DRUG') OR starts_with(event_id, 'LAB'))"""
