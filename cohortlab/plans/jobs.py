@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.functions.columns import family_of
 from cohortlab.operators import cohorts, evaluation, features, sampling, sgd, stats
+from cohortlab.operators.ingest import ingest_events
 from cohortlab.plans import classifiers, clustering, learning, mortality, phenotyping
 from cohortlab.plans import statistics_sql as ssql
 from cohortlab.session import join_path
@@ -30,22 +30,6 @@ def _write(df: DataFrame, output_dir: str, name: str, order_by=None) -> DataFram
 
 # --- Ingest -----------------------------------------------------------------
 
-def ingest_events(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``(curated, quarantine)`` of the raw event log.  Valid: code and date
-    present and the code in a known family.  Quarantine keeps the input
-    columns plus the first failing reason."""
-    reason = (F.when(F.col("event_id").isNull(), "null_code")
-              .when(F.col("event_date").isNull(), "null_date")
-              .when(family_of("event_id").isNull(), "bad_family"))
-    tagged = raw.withColumn("reason", reason)
-    curated = (tagged.filter(F.col("reason").isNull())
-               .select("patient_id", "event_id", "event_description", "event_date",
-                       F.when(F.isnan("value"), F.lit(None).cast("double")).otherwise(F.col("value")).alias("value"),
-                       "loaded_at", family_of("event_id").alias("family")))
-    quarantine = tagged.filter(F.col("reason").isNotNull())
-    return curated, quarantine
-
-
 def patient_events_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curated event rows: valid rows with their family, NaN values as NULL."""
     return ingest_events(tables.events(spark, data_dir))[0]

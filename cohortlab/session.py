@@ -26,7 +26,8 @@ def build_session(master: str | None = None, app: str = "cohortlab",
     ``master`` and ``shuffle_partitions`` default to what ``spark-submit`` or
     the cluster configuration provides.
     """
-    builder = SparkSession.builder.appName(app).config("spark.ui.enabled", "false")
+    builder = (SparkSession.builder.appName(app).config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false"))
     if master:
         builder = builder.master(master)
     if shuffle_partitions:
