@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlab.operators.ordering import running_totals
+from cohortlab.session import checkpointed
 
 
 def classification_metrics(pred: DataFrame, by=(), label: str = "label",
@@ -42,13 +43,22 @@ def _score_histogram(scored: DataFrame, score: str, label: str) -> DataFrame:
                  F.count_if(F.col(label) != 1).alias("neg")))
 
 
+def _histogram_and_totals(scored: DataFrame, score: str, label: str):
+    """The per-score histogram (checkpointed: it is read several times) with
+    its row count and class totals, from one pass over the scores."""
+    hist = _score_histogram(scored, score, label)
+    hist = checkpointed(hist)
+    row = hist.agg(F.count(F.lit(1)).alias("k"), F.sum("pos").alias("p"), F.sum("neg").alias("n")).first()
+    return hist, int(row["k"]), int(row["p"] or 0), int(row["n"] or 0)
+
+
 def roc_curve(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
     """One point per distinct score s (rates of rows scoring >= s) plus the
     origin with a NULL threshold: ``threshold, fpr, tpr``.  Running totals run
     over range buckets of scores, not one task."""
-    P, N = _class_totals(scored, label)
-    hist = _score_histogram(scored, score, label)
-    cum = running_totals(hist, [F.col("s").desc()], sums={"tp": F.col("pos"), "fp": F.col("neg")})
+    hist, k, P, N = _histogram_and_totals(scored, score, label)
+    cum = running_totals(hist, [F.col("s").desc()], sums={"tp": F.col("pos"), "fp": F.col("neg")},
+                         n_rows=k)
     rate = lambda c, total: (F.col(c) / F.lit(float(total))) if total else F.lit(None).cast("double")
     points = cum.select(F.col("s").cast("double").alias("threshold"),
                         rate("fp", N).alias("fpr"), rate("tp", P).alias("tpr"))
@@ -57,11 +67,12 @@ def roc_curve(scored: DataFrame, score: str = "score", label: str = "label") ->
     return points.unionByName(origin)
 
 
-def _auc_from_histogram(hist: DataFrame, P: int, N: int, spark: SparkSession) -> DataFrame:
+def _auc_from_histogram(hist: DataFrame, P: int, N: int, spark: SparkSession,
+                        n_rows: int | None = None) -> DataFrame:
     schema = "auc double, n_pos bigint, n_neg bigint"
     if P == 0 or N == 0:
         return spark.createDataFrame([(None, P, N)], schema)
-    cum = running_totals(hist, [F.col("s").desc()], sums={"tp": F.col("pos")})
+    cum = running_totals(hist, [F.col("s").desc()], sums={"tp": F.col("pos")}, n_rows=n_rows)
     # Each negative at score s beats nothing, ties with half of the positives
     # at s, and loses to the positives above s.
     area = cum.agg(F.sum(F.col("neg") * (F.col("tp") - F.col("pos") + F.col("pos") / 2.0)).alias("a"))
@@ -71,8 +82,8 @@ def _auc_from_histogram(hist: DataFrame, P: int, N: int, spark: SparkSession) ->
 
 def roc_auc(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
     """Exact area under the ROC curve (ties count half): ``auc, n_pos, n_neg``."""
-    P, N = _class_totals(scored, label)
-    return _auc_from_histogram(_score_histogram(scored, score, label), P, N, scored.sparkSession)
+    hist, k, P, N = _histogram_and_totals(scored, score, label)
+    return _auc_from_histogram(hist, P, N, scored.sparkSession, n_rows=k)
 
 
 def approx_roc_auc(scored: DataFrame, score: str = "score", label: str = "label",

@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlab.session import scratch_dir
+from cohortlab.session import checkpointed
 
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
 
@@ -47,6 +47,9 @@ def running_totals(df: DataFrame, order_by: list, sums: dict[str, Column] | None
         staged = staged.withColumn(tmp, expr)
 
     if n_rows is None:
+        # Materialise the input once so counting it does not evaluate its
+        # plan a second time.
+        staged = checkpointed(staged)
         n_rows = staged.count()
     n_buckets = max(1, math.ceil(n_rows / max(1, rows_per_bucket)))
 
@@ -69,10 +72,8 @@ def running_totals(df: DataFrame, order_by: list, sums: dict[str, Column] | None
             out = out.withColumn(index_col, F.col(index_col) - 1)
         return out.drop(*tmp_cols.values())
 
-    scratch_dir(df.sparkSession)
-    ranged = (staged.repartitionByRange(n_buckets, *[F.col(p) for p in part], *order_cols)
-              .withColumn("__bucket", F.spark_partition_id())
-              .checkpoint(eager=True))
+    ranged = checkpointed(staged.repartitionByRange(n_buckets, *[F.col(p) for p in part], *order_cols)
+                          .withColumn("__bucket", F.spark_partition_id()))
     totals = ranged.groupBy(*part, "__bucket").agg(
         *[F.sum(tmp).alias(f"__t_{name}") for name, tmp in tmp_cols.items()])
     w_off = (Window.partitionBy(*part).orderBy("__bucket")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import keyed_uniform
 from cohortlab.operators.ordering import DEFAULT_ROWS_PER_BUCKET, running_totals
+from cohortlab.session import checkpointed
 
 DEFAULT_SEED = 6505
 
@@ -48,6 +49,7 @@ def fold_of(position, n: int, k: int):
 def kfold_assign(samples: DataFrame, k: int = 5, key: str = "patient_id",
                  rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """Contiguous, unshuffled folds in key order: adds ``fold`` (0-based)."""
+    samples = checkpointed(samples)
     n = samples.count()
     ranked = running_totals(samples, [F.col(key).asc()], index_col="_pos",
                             rows_per_bucket=rows_per_bucket, n_rows=n)
@@ -59,6 +61,7 @@ def shuffle_splits(samples: DataFrame, rounds: int = 5, test: float = 0.2,
                    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> DataFrame:
     """For each round, exactly ``ceil(test * n)`` held-out samples chosen by the
     smallest keyed draws of that round: ``round, <key>`` plus sample columns."""
+    samples = checkpointed(samples)
     n = samples.count()
     m = math.ceil(test * n)
     exploded = (samples.withColumn("round", F.explode(F.sequence(F.lit(0), F.lit(rounds - 1))))

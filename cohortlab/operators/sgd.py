@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlab.functions.columns import keyed_uniform, sigmoid
-from cohortlab.session import scratch_path
+from cohortlab.session import scratch_path, ship_package
 
 DEFAULT_ROWS_PER_CHUNK = 500_000
 
@@ -72,42 +72,67 @@ def _pass_fn(n_features: int, eta: float, mu: float, start=None):
     return run
 
 
-def sequential_sgd(samples: DataFrame, n_features: int, eta: float = 0.01, mu: float = 0.0,
-                   rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+def sample_shape(samples: DataFrame) -> tuple[int, int]:
+    """``(rows, vector width)`` in one pass: width is the largest index + 1."""
+    row = samples.agg(F.count(F.lit(1)).alias("n"),
+                      F.max(F.array_max(F.col("feature_ids"))).alias("m")).first()
+    return int(row["n"]), (0 if row["m"] is None else int(row["m"]) + 1)
+
+
+def sequential_sgd(samples: DataFrame, n_features: int | None = None, eta: float = 0.01,
+                   mu: float = 0.0, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
     """Exact single passes, one per ``model_id`` (0 when the column is absent):
-    ``model_id, feature_id, weight`` for every model that has samples."""
+    ``model_id, feature_id, weight`` for every model that has samples.
+
+    The fitted weights are model-sized, so they are computed eagerly and
+    returned as a small frame; the samples are persisted only while the
+    passes run, so their plan is evaluated once.  ``n_features`` defaults to
+    the largest index in the samples plus one.
+    """
     spark = samples.sparkSession
+    ship_package(spark)
     if "model_id" not in samples.columns:
         samples = samples.withColumn("model_id", F.lit(0))
     data = samples.select(F.col("model_id").cast("int").alias("model_id"), "patient_id",
                           F.col("label").cast("int").alias("label"),
                           F.col("feature_ids").cast("array<int>").alias("feature_ids"),
                           F.col("feature_values").cast("array<double>").alias("feature_values"))
-    n = data.count()
-    n_chunks = max(1, math.ceil(n / max(1, rows_per_chunk)))
-    if n_chunks == 1:
-        return data.groupBy("model_id").applyInPandas(_pass_fn(n_features, eta, mu), _WEIGHTS)
-
-    # Ordered chunks by patient range, written once so every chunk job reads
-    # only its own files and the chunk of each row is fixed.
-    path = scratch_path(spark, "sgd-chunks")
-    (data.repartitionByRange(n_chunks, "patient_id")
-     .withColumn("chunk", F.spark_partition_id())
-     .write.partitionBy("chunk").parquet(path))
-    chunked = spark.read.parquet(path)
-    chunk_ids = sorted(r["chunk"] for r in chunked.select("chunk").distinct().collect())
-    weights: dict[int, np.ndarray] = {}
-    for chunk in chunk_ids:
-        start = spark.sparkContext.broadcast({k: v.tolist() for k, v in weights.items()})
-        part = chunked.filter(F.col("chunk") == chunk).drop("chunk")
-        out = part.groupBy("model_id").applyInPandas(_pass_fn(n_features, eta, mu, start), _WEIGHTS)
-        for model_id, pdf in out.toPandas().groupby("model_id"):
-            weights[int(model_id)] = pdf.sort_values("feature_id")["weight"].to_numpy()
-        start.unpersist()
-    rows = [(m, i, float(x)) for m, w in weights.items() for i, x in enumerate(w)]
+    data = data.persist()
+    try:
+        n, width = sample_shape(data)
+        n_features = width if n_features is None else n_features
+        n_chunks = max(1, math.ceil(n / max(1, rows_per_chunk)))
+        weights: dict[int, np.ndarray] = {}
+        if n_chunks == 1:
+            out = data.groupBy("model_id").applyInPandas(_pass_fn(n_features, eta, mu), _WEIGHTS)
+            _collect_weights(out, weights)
+        else:
+            # Ordered chunks by patient range, written once so every chunk job
+            # reads only its own files and the chunk of each row is fixed.
+            path = scratch_path(spark, "sgd-chunks")
+            (data.repartitionByRange(n_chunks, "patient_id")
+             .withColumn("chunk", F.spark_partition_id())
+             .write.partitionBy("chunk").parquet(path))
+            chunked = spark.read.parquet(path)
+            chunk_ids = sorted(r["chunk"] for r in chunked.select("chunk").distinct().collect())
+            for chunk in chunk_ids:
+                start = spark.sparkContext.broadcast({k: v.tolist() for k, v in weights.items()})
+                part = chunked.filter(F.col("chunk") == chunk).drop("chunk")
+                out = part.groupBy("model_id").applyInPandas(_pass_fn(n_features, eta, mu, start), _WEIGHTS)
+                _collect_weights(out, weights)
+                start.unpersist()
+    finally:
+        data.unpersist()
+    rows = [(m, i, float(x)) for m, w in sorted(weights.items()) for i, x in enumerate(w)]
     return spark.createDataFrame(rows, _WEIGHTS)
 
 
+def _collect_weights(out: DataFrame, weights: dict) -> None:
+    """Fold one job's per-model weight rows (model-sized) into ``weights``."""
+    for model_id, pdf in out.toPandas().groupby("model_id"):
+        weights[int(model_id)] = pdf.sort_values("feature_id")["weight"].to_numpy()
+
+
 def sharded_sgd(samples: DataFrame, n_features: int, shards: int, eta: float = 0.01,
                 mu: float = 0.0, seed: int = 6505) -> DataFrame:
     """Parallel passes on ``shards`` disjoint, repeatable shards (keyed hash of
@@ -116,6 +141,7 @@ def sharded_sgd(samples: DataFrame, n_features: int, shards: int, eta: float = 0
     each shard fits one task's memory."""
     if shards <= 1:
         return sequential_sgd(samples, n_features, eta, mu).select("feature_id", "weight")
+    ship_package(samples.sparkSession)
     sharded = samples.withColumn(
         "model_id", F.floor(keyed_uniform(seed, F.lit("shard"), "patient_id") * shards).cast("int"))
     data = sharded.select("model_id", "patient_id", F.col("label").cast("int").alias("label"),

@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from cohortlab.operators import clustering, evaluation
 from cohortlab.plans import phenotyping
+from cohortlab.session import checkpointed
 
 
 def patient_vectors(spark: SparkSession, data_dir: str, filtered: bool = False):
     """``(vectors with a features column, n_features)``."""
-    vecs = phenotyping.feature_vectors(spark, data_dir, filtered)
+    # Scaling, projection and clustering each pass over the vectors: cut the
+    # lineage back to the raw extracts once.
+    vecs = checkpointed(clustering.vectors(phenotyping.feature_vectors(spark, data_dir, filtered)))
     first = vecs.select("n_features").first()
     n = int(first[0]) if first else 0
-    return clustering.vectors(vecs), n
+    return vecs, n
 
 
 def standardized_vectors(spark: SparkSession, data_dir: str, filtered: bool = False) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.operators import evaluation, features, sampling, sgd
 from cohortlab.plans import mortality
+from cohortlab.session import checkpointed
 
 ETA = 0.01
 MU = 0.0
@@ -50,20 +51,21 @@ def shuffle_split_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.shuffle_splits(mortality.heart_samples(spark, data_dir)).select("round", "patient_id")
 
 
-def fit_single_sgd(samples: DataFrame, n_features: int) -> DataFrame:
+def fit_single_sgd(samples: DataFrame, n_features: int | None = None) -> DataFrame:
     return sgd.sequential_sgd(samples, n_features, ETA, MU).select("feature_id", "weight")
 
 
 def sgd_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One ordered SGD pass over all samples: a weight per vocabulary index."""
-    return fit_single_sgd(sgd_samples(spark, data_dir), vocabulary_size(spark, data_dir))
+    """One ordered SGD pass over all samples: a weight per vocabulary index.
+    Every vocabulary code occurs in some sample, so the vector width taken
+    from the samples is the vocabulary size."""
+    return fit_single_sgd(sgd_samples(spark, data_dir))
 
 
 def sgd_model_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of every sample under the single SGD model."""
     samples = sgd_samples(spark, data_dir)
-    weights = fit_single_sgd(samples, vocabulary_size(spark, data_dir))
-    return sgd.score_linear(samples, weights)
+    return sgd.score_linear(samples, fit_single_sgd(samples))
 
 
 def roc_auc_exact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,8 +86,9 @@ def sgd_classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sharded_sgd_logistic(spark: SparkSession, data_dir: str, shards: int = SHARDS) -> DataFrame:
     """Averaged weights of parallel passes over disjoint shards."""
-    return sgd.sharded_sgd(sgd_samples(spark, data_dir), vocabulary_size(spark, data_dir),
-                           shards, ETA, MU)
+    samples = checkpointed(sgd_samples(spark, data_dir))
+    _, width = sgd.sample_shape(samples)
+    return sgd.sharded_sgd(samples, width, shards, ETA, MU)
 
 
 def fit_bagged(members: DataFrame, n_features: int, n_models: int = N_MODELS) -> DataFrame:
@@ -95,13 +98,16 @@ def fit_bagged(members: DataFrame, n_features: int, n_models: int = N_MODELS) ->
 
 
 def bagged_sgd_train(spark: SparkSession, data_dir: str) -> DataFrame:
-    samples = sgd_samples(spark, data_dir)
+    samples = checkpointed(sgd_samples(spark, data_dir))
+    _, width = sgd.sample_shape(samples)
     members = sampling.bagging_samples(samples, N_MODELS, BAG_RATIO)
-    return fit_bagged(members, vocabulary_size(spark, data_dir))
+    return fit_bagged(members, width)
+
 
 
 def bagged_ensemble_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample scored by the mean probability of the ensemble members."""
     samples = sgd_samples(spark, data_dir)
-    models = bagged_sgd_train(spark, data_dir)
+    members = sampling.bagging_samples(samples, N_MODELS, BAG_RATIO)
+    models = sgd.sequential_sgd(members, None, ETA, MU)
     return sgd.score_ensemble(samples, models, N_MODELS)

@@ -71,3 +71,43 @@ def join_path(base: str, *parts: str) -> str:
     if "://" in base:
         return "/".join([base.rstrip("/"), *parts])
     return os.path.join(base, *parts)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``cohortlab`` importable in Python workers.
+
+    Grouped pandas steps pickle functions of this package by reference, so
+    the workers must be able to import it.  When the package is not already
+    installed with the job (``--py-files`` or an environment), it is zipped
+    once per application and added with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    archive = os.path.join(tempfile.mkdtemp(prefix="cohortlab-pyfiles-"), "cohortlab.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for folder, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith(".py") or f.endswith(".sql"):
+                    full = os.path.join(folder, f)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
+
+
+def checkpointed(df, name: str = "stage"):
+    """``df`` written once as a parquet table in the shared scratch folder and
+    read back, for frames that several later passes read.  It cuts the
+    lineage (a lost executor costs a re-read, not a recomputation) and,
+    unlike an RDD checkpoint of an unpersisted frame, evaluates the plan
+    only once."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
