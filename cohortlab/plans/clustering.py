@@ -81,3 +81,10 @@ def phenotype_clustering_purity(spark: SparkSession, data_dir: str) -> DataFrame
         projected.unpersist()
     labels.unpersist()
     return spark.createDataFrame(rows, "feature_set string, algorithm string, purity double")
+
+
+def project_new_vectors(model_path: str, vectors: DataFrame) -> DataFrame:
+    """Project new raw vectors (``patient_id``, ``features`` of the fitted width)
+    with a saved scaler-and-components model."""
+    from pyspark.ml import PipelineModel
+    return PipelineModel.load(model_path).transform(vectors).select("patient_id", "projected")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlab.operators import clustering as clustering_ops
 from cohortlab.operators import cohorts, evaluation, features, sampling, sgd, stats
 from cohortlab.operators.ingest import ingest_events
 from cohortlab.plans import classifiers, clustering, learning, mortality, phenotyping
@@ -30,6 +31,11 @@ def _write(df: DataFrame, output_dir: str, name: str, order_by=None) -> DataFram
 
 # --- Ingest -----------------------------------------------------------------
 
+def patient_events_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event rows the ingest rejects, with the first failing reason."""
+    return ingest_events(tables.events(spark, data_dir))[1]
+
+
 def patient_events_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Curated event rows: valid rows with their family, NaN values as NULL."""
     return ingest_events(tables.events(spark, data_dir))[0]
@@ -177,7 +183,8 @@ def svmlight_export_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_new_patient_predictions(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
-    pred = _write(classifiers.new_patient_predictions(spark, input_dir), output_dir, "predictions_table")
+    pred = _write(classifiers.new_patient_predictions(spark, input_dir, _out(output_dir, "forest")),
+                  output_dir, "predictions_table")
     io.write_predictions(pred, _out(output_dir, "predictions"))
     return pred
 
@@ -257,6 +264,15 @@ def run_t2dm_phenotype_labels(spark: SparkSession, input_dir: str, output_dir: s
     return _write(phenotyping.t2dm_phenotype_labels(spark, input_dir), output_dir, "phenotypes")
 
 
+def run_pca_projection(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Fit scaler and components on the patient vectors, keep them as a
+    ``PipelineModel`` for projecting new raw vectors, and write the projection."""
+    model, projected = clustering.projection(spark, input_dir)
+    model.write().overwrite().save(_out(output_dir, "projection_model"))
+    return _write(clustering_ops.long_form(projected, "projected", "component"), output_dir,
+                  "projection", ["patient_id", "component"])
+
+
 def run_phenotype_clustering_purity(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     result = clustering.phenotype_clustering_purity(spark, input_dir)
     for r in result.collect():

@@ -111,3 +111,8 @@ def bagged_ensemble_test(spark: SparkSession, data_dir: str) -> DataFrame:
     members = sampling.bagging_samples(samples, N_MODELS, BAG_RATIO)
     models = sgd.sequential_sgd(members, None, ETA, MU)
     return sgd.score_ensemble(samples, models, N_MODELS)
+
+
+def ensemble_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ROC area of the bagged ensemble's mean-probability scores."""
+    return evaluation.roc_auc(bagged_ensemble_test(spark, data_dir))

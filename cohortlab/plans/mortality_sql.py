@@ -170,3 +170,11 @@ SELECT patient_id, event_id, event_description, event_date,
 FROM patient_events
 WHERE event_id IS NOT NULL AND event_date IS NOT NULL
   AND (starts_with(event_id, 'DIAG') OR starts_with(event_id, 'DRUG') OR starts_with(event_id, 'LAB'))"""
+
+PATIENT_EVENTS_QUARANTINE_SQL = """
+SELECT patient_id, event_id, event_description, event_date, value, loaded_at,
+       CASE WHEN event_id IS NULL THEN 'null_code'
+            WHEN event_date IS NULL THEN 'null_date' ELSE 'bad_family' END AS reason
+FROM patient_events
+WHERE event_id IS NULL OR event_date IS NULL
+   OR NOT (starts_with(event_id, 'DIAG') OR starts_with(event_id, 'DRUG') OR starts_with(event_id, 'LAB'))"""

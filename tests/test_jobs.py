@@ -109,3 +109,37 @@ def test_csv_sources(spark, tmp_out):
     with open(codes, "w") as f:
         f.write("Lantus\nlantus\nMetformin\n")
     assert sorted(r["code"] for r in io.read_code_list(spark, codes).collect()) == ["lantus", "metformin"]
+
+
+def test_quarantine_matches_sql(spark, odd_dir):
+    from cohortlab.plans import mortality_sql
+    assert_matches(jobs.patient_events_quarantine(spark, odd_dir), odd_dir,
+                   mortality_sql.PATIENT_EVENTS_QUARANTINE_SQL)
+
+
+def test_pca_job_keeps_model_for_new_vectors(spark, sf0001, tmp_out):
+    from cohortlab.plans import clustering
+    proj = jobs.run_pca_projection(spark, sf0001, tmp_out)
+    vecs, _ = clustering.patient_vectors(spark, sf0001)
+    again = clustering.project_new_vectors(os.path.join(tmp_out, "projection_model"), vecs)
+    from cohortlab.operators.clustering import long_form
+    a = {(r["patient_id"], r["component"]): r["value"] for r in proj.collect()}
+    b = {(r["patient_id"], r["component"]): r["value"]
+         for r in long_form(again, "projected", "component").collect()}
+    assert a.keys() == b.keys() and all(abs(a[k] - b[k]) < 1e-9 for k in a)
+
+
+def test_cohort_summary_outcome_denominator(spark):
+    from cohortlab.operators import stats
+    prof = spark.createDataFrame([(1, 10, 2, 5, 1), (2, 20, 4, 9, 1), (3, 7, 1, 0, 0)],
+                                 "patient_id long, n_events long, n_encounters long, record_length int, label int")
+    rows = {r["cohort"]: r for r in stats.cohort_summary(prof, dead_denominator=3).collect()}
+    assert rows["dead"]["event_count_avg"] == pytest.approx(10.0)
+    assert rows["alive"]["event_count_avg"] == pytest.approx(7.0)
+    assert rows["dead"]["record_length_max"] == 9
+
+
+def test_command_line_runs_a_job(spark, sf0001, tmp_out):
+    from cohortlab.__main__ import main
+    main(["death_records_ingest", "--input", sf0001, "--output", tmp_out])
+    assert spark.read.parquet(os.path.join(tmp_out, "outcomes")).count() > 0
