@@ -25,8 +25,14 @@ def _lab_number(text):
     return F.when(~F.isnan(num), num)
 
 
+def as_text(df: DataFrame) -> DataFrame:
+    """Every column as a string, the form raw extracts arrive in."""
+    return df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
+
+
 def diagnostic_candidates(encounters: DataFrame, encounter_dx: DataFrame) -> DataFrame:
-    """Diagnoses with their visit's member and time; unmatched visits keep a NULL time."""
+    """Diagnoses with their visit's member and time (matched on the visit key
+    as text); unmatched visits keep a NULL member and time."""
     enc = encounters.select("encounter_id", "member_id", "encounter_datetime")
     return encounter_dx.join(enc, "encounter_id", "left")
 
@@ -35,10 +41,13 @@ def type_records(encounters: DataFrame, encounter_dx: DataFrame, lab_results: Da
                  medication_orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Returns ``(records, quarantine)``.
 
-    ``records``: source, patient_id, event_date (UTC day), name (as given),
-    value (labs only).  ``quarantine``: source_table, reason and the raw row
-    as a JSON string.
+    The extracts are taken as text (any typed column is cast to string
+    first).  ``records``: source, patient_id, event_date (UTC day), name (as
+    given), value (labs only).  ``quarantine``: source_table, reason and the
+    raw row as a JSON string.
     """
+    encounters, encounter_dx = as_text(encounters), as_text(encounter_dx)
+    lab_results, medication_orders = as_text(lab_results), as_text(medication_orders)
     dx = diagnostic_candidates(encounters, encounter_dx)
     dx_date = utc_date_from_iso(F.col("encounter_datetime"))
     dx_reason = (F.when(F.col("member_id").isNull(), "unmatched_encounter")
@@ -89,11 +98,17 @@ def candidate_lists(candidate_codes: DataFrame) -> DataFrame:
     return candidate_codes.select("list_name", F.lower("code").alias("code")).distinct()
 
 
+MAX_BROADCAST_LIST = 100_000
+
+
 def filter_candidates(records: DataFrame, candidates: DataFrame, list_name: str) -> DataFrame:
-    """Records whose lower-cased name is on the named list.  A list is a
-    few dozen names from a fixed table, so it is broadcast."""
+    """Records whose lower-cased name is on the named list.  A list is a few
+    dozen names, so it is broadcast once its size is checked; a list beyond
+    the limit is joined by a shuffle instead."""
     codes = candidates.filter(F.col("list_name") == list_name).select(F.col("code").alias("_code"))
-    return records.join(F.broadcast(codes), F.lower(F.col("name")) == F.col("_code"), "left_semi")
+    small = codes.limit(MAX_BROADCAST_LIST + 1).count() <= MAX_BROADCAST_LIST
+    side = F.broadcast(codes) if small else codes
+    return records.join(side, F.lower(F.col("name")) == F.col("_code"), "left_semi")
 
 
 FAMILY_OF_SOURCE = {"diagnostic": "diagnostic", "medication": "medication", "lab": "lab"}

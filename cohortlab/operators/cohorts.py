@@ -18,6 +18,30 @@ PREDICTION_GAP_DAYS = 30
 OBSERVATION_DAYS = 2000
 
 
+EVENT_COLUMNS = ("patient_id", "event_id", "event_description", "event_date", "value")
+
+
+def normalize_events(raw: DataFrame, columns: dict[str, str] | None = None,
+                     date_format: str = "yyyy-MM-dd") -> DataFrame:
+    """Select and rename the event columns of a raw frame and type them.
+
+    ``columns`` maps canonical names (patient_id, event_id,
+    event_description, event_date, value) to the raw frame's names; text
+    dates are parsed with ``date_format`` and unparsable ones become NULL.
+    """
+    columns = {c: c for c in EVENT_COLUMNS} | dict(columns or {})
+    date_col = F.col(columns["event_date"])
+    raw_date = dict(raw.dtypes).get(columns["event_date"])
+    event_date = (F.try_to_date(date_col.cast("string"), date_format)
+                  if raw_date == "string" else date_col.cast("date"))
+    return raw.select(
+        F.col(columns["patient_id"]).cast("long").alias("patient_id"),
+        F.col(columns["event_id"]).cast("string").alias("event_id"),
+        F.col(columns["event_description"]).cast("string").alias("event_description"),
+        event_date.alias("event_date"),
+        F.col(columns["value"]).try_cast("double").alias("value"))
+
+
 def valid_events(events: DataFrame) -> DataFrame:
     """Events with a code and a date; NaN values become NULL.  Repeats stay."""
     return (events
