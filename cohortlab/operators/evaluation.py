@@ -87,27 +87,31 @@ def roc_auc(scored: DataFrame, score: str = "score", label: str = "label") -> Da
 
 
 def approx_roc_auc(scored: DataFrame, score: str = "score", label: str = "label",
-                   bins: int = 4000, rel_error: float = 1e-4) -> DataFrame:
+                   bins: int = 4000, accuracy: int = 100_000) -> DataFrame:
     """Area under the ROC curve from equal-frequency score bins.
 
-    Scores are cut at ``bins`` approximate quantiles (a mergeable sketch), so
-    the work is one pass plus a histogram of at most ``bins`` rows whatever
-    the input size.  Pairs inside one bin count as ties; the error is at most
-    half the share of positive-negative pairs that share a bin.
+    One aggregate pass yields the class totals and ``bins`` approximate
+    quantiles of the scores (a mergeable sketch); a second pass bins every
+    score with ``Bucketizer`` (binary search) into a histogram of at most
+    ``bins`` rows, whatever the input size.  Pairs inside one bin count as
+    ties, so the error is at most half the share of positive-negative pairs
+    that share a bin.
     """
-    P, N = _class_totals(scored, label)
     spark = scored.sparkSession
+    probs = [i / bins for i in range(1, bins)]
+    row = scored.agg(F.count_if(F.col(label) == 1).alias("p"), F.count_if(F.col(label) != 1).alias("n"),
+                     F.percentile_approx(F.col(score).cast("double"), probs, accuracy).alias("q")).first()
+    P, N = int(row["p"]), int(row["n"])
     if P == 0 or N == 0:
         return spark.createDataFrame([(None, P, N)], "auc double, n_pos bigint, n_neg bigint")
-    probs = [i / bins for i in range(1, bins)]
-    cuts = sorted(set(scored.approxQuantile(score, probs, rel_error)))
-    # Bucketizer finds each score's bin by binary search over the cut points.
+    cuts = sorted(set(row["q"] or []))
     splits = [float("-inf"), *cuts, float("inf")]
     binned = Bucketizer(splits=splits, inputCol="_score", outputCol="_b").transform(
         scored.select(F.col(score).cast("double").alias("_score"), label))
     hist = (binned.groupBy(F.col("_b").alias("s"))
             .agg(F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg")))
-    return _auc_from_histogram(hist, P, N, spark)
+    hist = checkpointed(hist, "roc-bins")
+    return _auc_from_histogram(hist, P, N, spark, n_rows=len(splits) - 1)
 
 
 def purity(assignments: DataFrame, cluster: str = "cluster", klass: str = "class") -> DataFrame:
