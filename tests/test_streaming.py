@@ -108,3 +108,21 @@ def test_streaming_kmeans_matches_sequential_updates(spark, tmp_path):
         assert c1 == pytest.approx(c2) and w1 == pytest.approx(w2)
     assigned = skm.final_assignment(spark, src, out)
     assert assigned.count() == 40
+
+
+def test_keyed_table_compaction_and_replay(spark, tmp_path):
+    from cohortlab.streaming.tables import KeyedTable
+    tbl = KeyedTable(str(tmp_path / "t"), ["k"], compact_every=2)
+    want = {}
+    batches = [[(1, "a"), (2, "b")], [(2, "c")], [(3, "d"), (1, "e")], [(4, "f")], [(2, "g")]]
+    for bid, rows in enumerate(batches):
+        tbl.upsert(spark.createDataFrame(rows, "k int, v string"), bid)
+        want.update(dict(rows))
+        got = {r["k"]: r["v"] for r in tbl.snapshot(spark).collect()}
+        assert got == want
+    # a replayed batch rewrites the same change set and leaves the table as it was
+    tbl.upsert(spark.createDataFrame(batches[3], "k int, v string"), 3)
+    assert {r["k"]: r["v"] for r in tbl.snapshot(spark).collect()} == want
+    # a snapshot as of an earlier batch ignores later changes
+    early = {r["k"]: r["v"] for r in tbl.snapshot(spark, upto=1).collect()}
+    assert early == {1: "a", 2: "c"}
