@@ -83,13 +83,11 @@ def cohort_statistics_sections(spark: SparkSession, views: dict) -> dict[str, Da
     for cohort in ("dead", "alive"):
         view = views[f"{cohort}_events"]
         per_patient = ssql.PER_PATIENT.format(view=view)
-        for section, col in (("event_count", "n_events"), ("encounter_count", "n_encounters"),
-                             ("record_length", "record_length")):
-            summ = spark.sql(ssql.SUMMARY.format(col=col, per_patient=per_patient)).filter("n > 0")
-            stats_cols = [("avg", "avg"), ("min", "min"), ("max", "max")]
-            rows = summ.select(F.explode(F.array(*[
-                F.struct(F.lit(s).alias("stat"), F.col(c).cast("double").alias("value"))
-                for s, c in stats_cols])).alias("x"))
+        summary = spark.sql(ssql.SUMMARY.format(per_patient=per_patient)).filter("n > 0")
+        for section in ("event_count", "encounter_count", "record_length"):
+            rows = summary.select(F.explode(F.array(*[
+                F.struct(F.lit(stat).alias("stat"), F.col(f"{section}_{stat}").cast("double").alias("value"))
+                for stat in ("avg", "min", "max")])).alias("x"))
             part = rows.select(F.lit(section).alias("section"), F.lit(cohort).alias("cohort"),
                                "x.stat", F.lit(None).cast("string").alias("code"), "x.value")
             if section == "record_length":

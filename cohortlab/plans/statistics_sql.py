@@ -26,8 +26,15 @@ PER_PATIENT = """
     FROM (SELECT patient_id, event_date, count(1) AS n FROM {view} GROUP BY patient_id, event_date)
     GROUP BY patient_id"""
 
+# One aggregate per cohort serves the three summary sections.
 SUMMARY = """
-    SELECT avg({col}) AS avg, min({col}) AS min, max({col}) AS max, count(1) AS n
+    SELECT count(1) AS n,
+           avg(n_events) AS event_count_avg, min(n_events) AS event_count_min,
+           max(n_events) AS event_count_max,
+           avg(n_encounters) AS encounter_count_avg, min(n_encounters) AS encounter_count_min,
+           max(n_encounters) AS encounter_count_max,
+           avg(record_length) AS record_length_avg, min(record_length) AS record_length_min,
+           max(record_length) AS record_length_max
     FROM ({per_patient})"""
 
 TOP_CODES = """
