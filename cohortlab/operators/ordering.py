@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cohortlab.session import checkpointed
 
 DEFAULT_ROWS_PER_BUCKET = 2_000_000
+MAX_BROADCAST_OFFSETS = 1_000_000
 
 
 def _plain_name(c: Column | str) -> Column:
@@ -82,8 +83,11 @@ def running_totals(df: DataFrame, order_by: list, sums: dict[str, Column] | None
         *part, "__bucket",
         *[F.coalesce(F.sum(f"__t_{name}").over(w_off), F.lit(0)).alias(f"__o_{name}")
           for name in tmp_cols])
-    # One row per (partition key, bucket): its size is bounded by the bucket count.
-    out = ranged.join(F.broadcast(offsets), [*part, "__bucket"], "inner")
+    # One row per (partition key, bucket).  It is broadcast once its row
+    # count is known to be small, and joined by a shuffle otherwise.
+    offsets = checkpointed(offsets, "bucket-offsets")
+    small = offsets.count() <= MAX_BROADCAST_OFFSETS
+    out = ranged.join(F.broadcast(offsets) if small else offsets, [*part, "__bucket"], "inner")
     w_in = (Window.partitionBy(*part, "__bucket").orderBy(*order_cols)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     for name, tmp in tmp_cols.items():
