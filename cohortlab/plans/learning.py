@@ -64,7 +64,7 @@ def sgd_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sgd_model_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of every sample under the single SGD model."""
-    samples = sgd_samples(spark, data_dir)
+    samples = checkpointed(sgd_samples(spark, data_dir), "samples")
     return sgd.score_linear(samples, fit_single_sgd(samples))
 
 
@@ -107,7 +107,7 @@ def bagged_sgd_train(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bagged_ensemble_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample scored by the mean probability of the ensemble members."""
-    samples = sgd_samples(spark, data_dir)
+    samples = checkpointed(sgd_samples(spark, data_dir), "samples")
     members = sampling.bagging_samples(samples, N_MODELS, BAG_RATIO)
     models = sgd.sequential_sgd(members, None, ETA, MU)
     return sgd.score_ensemble(samples, models, N_MODELS)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import keyed_uniform
 from cohortlab.operators import cohorts, features, stats
+from cohortlab.session import checkpointed
 from cohortlab.sources import tables
 
 SPLIT_SEED = 6505
@@ -117,9 +118,12 @@ def patient_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def discharge_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled, max-normalised samples over a vocabulary derived from the data:
     ``patient_id, label, feature_ids array<int>, feature_values``."""
-    win = windowed(spark, data_dir)
-    vocab = features.build_vocabulary(win)
-    counts = features.count_features(win, key_cols=("patient_id", "label", "event_id"))
+    # The per-patient code counts feed both the vocabulary and the features;
+    # writing them once keeps the event log to a single scan.
+    counts = checkpointed(features.count_features(windowed(spark, data_dir),
+                                                  key_cols=("patient_id", "label", "event_id")),
+                          "code-counts")
+    vocab = features.build_vocabulary(counts)
     norm = features.max_normalize(features.encode_features(counts, vocab))
     return features.assemble_vectors(norm, group_cols=("patient_id", "label"))
 
