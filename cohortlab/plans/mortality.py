@@ -80,34 +80,40 @@ def code_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.build_vocabulary(windowed(spark, data_dir))
 
 
+def staged_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Windowed counts per patient, label and code, written once to the
+    scratch folder: they feed both the vocabulary and the features, so the
+    event log is scanned a single time."""
+    return checkpointed(features.count_features(windowed(spark, data_dir),
+                                                key_cols=("patient_id", "label", "event_id")),
+                        "code-counts")
+
+
+def normalized_features(spark: SparkSession, data_dir: str):
+    """``(vocabulary, max-normalised features)`` over the derived vocabulary."""
+    counts = staged_counts(spark, data_dir)
+    vocab = features.build_vocabulary(counts)
+    return vocab, features.max_normalize(features.encode_features(counts, vocab))
+
+
 def encoded_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Windowed counts with each code replaced by its vocabulary number."""
-    win = windowed(spark, data_dir)
-    counts = features.count_features(win)
-    return (features.encode_features(counts, features.build_vocabulary(win))
+    counts = staged_counts(spark, data_dir)
+    return (features.encode_features(counts, features.build_vocabulary(counts))
             .select("patient_id", "feature_id", "count"))
 
 
 def max_normalized_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encoded counts divided by each feature's largest count."""
-    enc = encoded_features(spark, data_dir)
-    return features.max_normalize(enc).select("patient_id", "feature_id", "value")
-
-
-def _vocab_size(vocabulary: DataFrame) -> DataFrame:
-    return vocabulary.agg(F.count(F.lit(1)).cast("int").alias("size"))
+    return normalized_features(spark, data_dir)[1].select("patient_id", "feature_id", "value")
 
 
 def patient_sparse_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """One index-sorted sparse vector per patient plus the vocabulary size."""
-    win = windowed(spark, data_dir)
-    vocab = features.build_vocabulary(win)
-    counts = features.count_features(win)
-    norm = features.max_normalize(features.encode_features(counts, vocab))
-    vecs = features.assemble_vectors(norm)
-    size = _vocab_size(vocab).first()["size"]
-    return vecs.select("patient_id", "feature_ids", "feature_values",
-                       F.lit(size).cast("int").alias("size"))
+    vocab, norm = normalized_features(spark, data_dir)
+    size = vocab.count()
+    return features.assemble_vectors(norm).select(
+        "patient_id", "feature_ids", "feature_values", F.lit(size).cast("int").alias("size"))
 
 
 def patient_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,13 +124,7 @@ def patient_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def discharge_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled, max-normalised samples over a vocabulary derived from the data:
     ``patient_id, label, feature_ids array<int>, feature_values``."""
-    # The per-patient code counts feed both the vocabulary and the features;
-    # writing them once keeps the event log to a single scan.
-    counts = checkpointed(features.count_features(windowed(spark, data_dir),
-                                                  key_cols=("patient_id", "label", "event_id")),
-                          "code-counts")
-    vocab = features.build_vocabulary(counts)
-    norm = features.max_normalize(features.encode_features(counts, vocab))
+    _, norm = normalized_features(spark, data_dir)
     return features.assemble_vectors(norm, group_cols=("patient_id", "label"))
 
 
