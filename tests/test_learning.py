@@ -185,3 +185,18 @@ def test_purity_known_answers(spark):
     r = evaluation.purity(expand([(0, 53, 10), (0, 1, 60), (0, 16, 0)])).first()
     assert r["purity"] == pytest.approx(129 / 140)
     assert evaluation.purity(spark.createDataFrame([], "cluster int, class int")).count() == 0
+
+
+def test_bagged_passes_chunked_equal_single(spark):
+    rows = [(i, i % 2, [i % 4, (i * 3) % 5], [0.5, 1.0]) for i in range(1, 40)]
+    members = sampling.bagging_samples(_samples(spark, rows), 3, 0.6, seed=1)
+    one = sgd.sequential_sgd(members, 5, 0.3, 0.1).orderBy("model_id", "feature_id").toPandas()
+    many = sgd.sequential_sgd(members, 5, 0.3, 0.1, rows_per_chunk=7).orderBy("model_id", "feature_id").toPandas()
+    assert list(one["model_id"]) == list(many["model_id"])
+    assert list(one["weight"]) == pytest.approx(list(many["weight"]))
+    picked = {(r["model_id"], r["patient_id"]) for r in members.collect()}
+    for m in (1, 2, 3):
+        own = [r for r in rows if (m, r[0]) in picked]
+        want = brute_pass(own, 5, 0.3, 0.1)
+        got = one[one["model_id"] == m].sort_values("feature_id")["weight"]
+        assert list(got) == pytest.approx(list(want))
