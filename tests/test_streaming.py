@@ -126,3 +126,54 @@ def test_keyed_table_compaction_and_replay(spark, tmp_path):
     # a snapshot as of an earlier batch ignores later changes
     early = {r["k"]: r["v"] for r in tbl.snapshot(spark, upto=1).collect()}
     assert early == {1: "a", 2: "c"}
+
+
+def test_ingest_stream_survives_a_crash_mid_batch(spark, odd_dir, arrivals, tmp_path, monkeypatch):
+    from pyspark.sql import functions as F
+    from cohortlab.operators.ingest import ingest_events
+    src, paths = arrivals
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    arrive(paths, src)
+    calls = {"n": 0}
+
+    def failing_once(batch):
+        curated, quarantine = ingest_events(batch)
+        calls["n"] += 1
+        if calls["n"] == 3:
+            # The curated rows of this batch get written, then the quarantine write fails.
+            quarantine = quarantine.withColumn("reason", F.raise_error(F.lit("simulated crash")))
+        return curated, quarantine
+
+    monkeypatch.setattr(st, "ingest_events", failing_once)
+    with pytest.raises(Exception):
+        st.run_events_ingest_stream(spark, src, out, ck, max_files_per_trigger=1)
+    st.run_events_ingest_stream(spark, src, out, ck, max_files_per_trigger=1)
+    same(st.read_curated(spark, out), jobs.patient_events_ingest(spark, odd_dir))
+    quarantine = spark.read.parquet(os.path.join(out, "quarantine")).drop("batch")
+    assert quarantine.count() == jobs.patient_events_quarantine(spark, odd_dir).count()
+
+
+def test_profile_stream_survives_a_crash_after_upsert(spark, odd_dir, arrivals, tmp_path, monkeypatch):
+    from pyspark.sql import functions as F
+    from cohortlab.operators import stats as stats_ops
+    src, paths = arrivals
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    deaths = spark.read.parquet(os.path.join(odd_dir, "mortality.parquet"))
+    arrive(paths, src)
+    calls = {"n": 0}
+    real = stats_ops.cohort_summary
+
+    def failing_once(profile, *args, **kwargs):
+        calls["n"] += 1
+        summary = real(profile, *args, **kwargs)
+        if calls["n"] == 2:
+            summary = summary.withColumn("cohort", F.raise_error(F.lit("simulated crash")))
+        return summary
+
+    monkeypatch.setattr(st.stats, "cohort_summary", failing_once)
+    with pytest.raises(Exception):
+        st.run_profile_stream(spark, src, deaths, out, ck, max_files_per_trigger=2)
+    st.run_profile_stream(spark, src, deaths, out, ck, max_files_per_trigger=2)
+    want = mortality.patient_event_profile(spark, odd_dir).drop("n_missing")
+    same(st.read_result(spark, out, "profile").select(*want.columns), want)
+    same(st.read_result(spark, out, "cohort_statistics"), mortality.heart_cohort_statistics(spark, odd_dir))
