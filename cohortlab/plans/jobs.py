@@ -15,7 +15,7 @@ from cohortlab.operators import cohorts, evaluation, features, sampling, sgd, st
 from cohortlab.operators.ingest import ingest_events
 from cohortlab.plans import classifiers, clustering, learning, mortality, phenotyping
 from cohortlab.plans import statistics_sql as ssql
-from cohortlab.session import join_path
+from cohortlab.session import checkpointed, join_path
 from cohortlab.sources import io, tables
 
 
@@ -74,33 +74,50 @@ def register_event_tables(spark: SparkSession, input_dir: str, prefix: str = "co
             body = body.replace(f" {other} ", f" {other_name} ")
         spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS {body}")
         views[view] = name
+    name = f"{prefix}_cohort_events"
+    spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS "
+              + ssql.COHORT_EVENTS.format(alive=views["alive_events"], dead=views["dead_events"]))
+    views["cohort_events"] = name
     return views
 
 
 def cohort_statistics_sections(spark: SparkSession, views: dict) -> dict[str, DataFrame]:
-    """The twelve results, each as ``section, cohort, stat, code, value``."""
+    """The twelve results, each as ``section, cohort, stat, code, value``.
+
+    Both cohorts are read through the alive/dead views: once for the
+    per-patient aggregate (staged in the scratch folder, as the summaries
+    and medians both read it) and once for the code counts.  The summaries,
+    medians and ranked codes are bounded by construction (two cohorts, three
+    families, five ranks), so they are brought back as small frames and the
+    twelve sections are cut from them without rescanning events.
+    """
+    events = views["cohort_events"]
+    per_patient = checkpointed(spark.sql(ssql.PER_PATIENT.format(events=events)), "per-patient")
+    per_patient.createOrReplaceTempView(f"{events}_per_patient")
+
+    def small(df):
+        return spark.createDataFrame(df.collect(), df.schema)
+    summary = small(spark.sql(ssql.SUMMARY.format(per_patient=f"{events}_per_patient")))
+    medians = small(stats.exact_median(per_patient, ["cohort"], "record_length"))
+    top = small(spark.sql(ssql.TOP_CODES.format(events=events)))
+    no_code = F.lit(None).cast("string").alias("code")
     out = {}
     for cohort in ("dead", "alive"):
-        view = views[f"{cohort}_events"]
-        per_patient = ssql.PER_PATIENT.format(view=view)
-        summary = spark.sql(ssql.SUMMARY.format(per_patient=per_patient)).filter("n > 0")
+        mine = summary.filter(F.col("cohort") == cohort)
         for section in ("event_count", "encounter_count", "record_length"):
-            rows = summary.select(F.explode(F.array(*[
+            rows = mine.select(F.explode(F.array(*[
                 F.struct(F.lit(stat).alias("stat"), F.col(f"{section}_{stat}").cast("double").alias("value"))
                 for stat in ("avg", "min", "max")])).alias("x"))
             part = rows.select(F.lit(section).alias("section"), F.lit(cohort).alias("cohort"),
-                               "x.stat", F.lit(None).cast("string").alias("code"), "x.value")
+                               "x.stat", no_code, "x.value")
             if section == "record_length":
-                med = stats.exact_median(spark.sql(per_patient).withColumn("_g", F.lit(1)),
-                                         ["_g"], "record_length")
-                part = part.unionByName(med.select(
+                part = part.unionByName(medians.filter(F.col("cohort") == cohort).select(
                     F.lit(section).alias("section"), F.lit(cohort).alias("cohort"),
-                    F.lit("median").alias("stat"), F.lit(None).cast("string").alias("code"),
-                    F.col("median").alias("value")))
+                    F.lit("median").alias("stat"), no_code, F.col("median").alias("value")))
             out[f"{section}_{cohort}"] = part
         for fam in ("DIAG", "LAB", "DRUG"):
-            top = spark.sql(ssql.TOP_CODES.format(view=view, prefix=fam))
-            out[f"top_{fam.lower()}_{cohort}"] = top.select(
+            out[f"top_{fam.lower()}_{cohort}"] = top.filter(
+                (F.col("cohort") == cohort) & (F.col("family") == fam)).select(
                 F.lit(f"top_{fam.lower()}").alias("section"), F.lit(cohort).alias("cohort"),
                 F.col("rank").cast("string").alias("stat"), F.col("event_id").alias("code"),
                 F.col("n").cast("double").alias("value"))

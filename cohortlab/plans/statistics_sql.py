@@ -20,26 +20,38 @@ VIEWS = {
         SELECT v.* FROM valid_events v LEFT SEMI JOIN deceased d ON v.patient_id = d.patient_id""",
 }
 
+# Events of both cohorts tagged with their cohort, read through the two views.
+COHORT_EVENTS = """
+    SELECT 'alive' AS cohort, patient_id, event_id, event_date FROM {alive}
+    UNION ALL
+    SELECT 'dead' AS cohort, patient_id, event_id, event_date FROM {dead}"""
+
 PER_PATIENT = """
-    SELECT patient_id, sum(n) AS n_events, count(1) AS n_encounters,
+    SELECT cohort, patient_id, sum(n) AS n_events, count(1) AS n_encounters,
            datediff(max(event_date), min(event_date)) AS record_length
-    FROM (SELECT patient_id, event_date, count(1) AS n FROM {view} GROUP BY patient_id, event_date)
-    GROUP BY patient_id"""
+    FROM (SELECT cohort, patient_id, event_date, count(1) AS n FROM {events}
+          GROUP BY cohort, patient_id, event_date)
+    GROUP BY cohort, patient_id"""
 
 # One aggregate per cohort serves the three summary sections.
 SUMMARY = """
-    SELECT count(1) AS n,
+    SELECT cohort, count(1) AS n,
            avg(n_events) AS event_count_avg, min(n_events) AS event_count_min,
            max(n_events) AS event_count_max,
            avg(n_encounters) AS encounter_count_avg, min(n_encounters) AS encounter_count_min,
            max(n_encounters) AS encounter_count_max,
            avg(record_length) AS record_length_avg, min(record_length) AS record_length_min,
            max(record_length) AS record_length_max
-    FROM ({per_patient})"""
+    FROM {per_patient} GROUP BY cohort"""
 
+# The five most frequent codes per cohort and family; ties by code.
 TOP_CODES = """
-    SELECT event_id, n, rank FROM (
-      SELECT event_id, n, CAST(row_number() OVER (ORDER BY n DESC, event_id) AS INT) AS rank
-      FROM (SELECT event_id, count(1) AS n FROM {view} WHERE startswith(event_id, '{prefix}')
-            GROUP BY event_id))
-    WHERE rank <= 5"""
+    SELECT cohort, family, event_id, n, rank FROM (
+      SELECT cohort, family, event_id, n,
+             CAST(row_number() OVER (PARTITION BY cohort, family ORDER BY n DESC, event_id) AS INT) AS rank
+      FROM (SELECT cohort, CASE WHEN startswith(event_id, 'DIAG') THEN 'DIAG'
+                                WHEN startswith(event_id, 'LAB') THEN 'LAB'
+                                WHEN startswith(event_id, 'DRUG') THEN 'DRUG' END AS family,
+                   event_id, count(1) AS n
+            FROM {events} GROUP BY cohort, event_id))
+    WHERE family IS NOT NULL AND rank <= 5"""
