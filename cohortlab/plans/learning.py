@@ -116,3 +116,8 @@ def bagged_ensemble_test(spark: SparkSession, data_dir: str) -> DataFrame:
 def ensemble_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC area of the bagged ensemble's mean-probability scores."""
     return evaluation.roc_auc(bagged_ensemble_test(spark, data_dir))
+
+
+def ensemble_roc_curve_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC points of the bagged ensemble's scores, one per distinct score plus the origin."""
+    return evaluation.roc_curve(bagged_ensemble_test(spark, data_dir))

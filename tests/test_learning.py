@@ -200,3 +200,15 @@ def test_bagged_passes_chunked_equal_single(spark):
         want = brute_pass(own, 5, 0.3, 0.1)
         got = one[one["model_id"] == m].sort_values("feature_id")["weight"]
         assert list(got) == pytest.approx(list(want))
+
+
+def test_ensemble_roc_points_match_brute_force(spark, sf0001):
+    scored = learning.bagged_ensemble_test(spark, sf0001).toPandas()
+    pts = {r["threshold"]: (r["fpr"], r["tpr"]) for r in learning.ensemble_roc_curve_points(spark, sf0001).collect()}
+    P = (scored["label"] == 1).sum()
+    N = (scored["label"] != 1).sum()
+    assert pts[None] == (0.0, 0.0)
+    for s in scored["score"].unique():
+        tpr = ((scored["score"] >= s) & (scored["label"] == 1)).sum() / P
+        fpr = ((scored["score"] >= s) & (scored["label"] != 1)).sum() / N
+        assert pts[s] == pytest.approx((fpr, tpr))
