@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cohortlab.operators.ordering import running_totals
 from cohortlab.session import checkpointed

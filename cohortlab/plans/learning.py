@@ -8,7 +8,6 @@ Samples come from :mod:`cohortlab.plans.mortality`: the discharge samples
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortlab.operators import evaluation, features, sampling, sgd
 from cohortlab.plans import mortality

@@ -3,7 +3,6 @@ and properties that must hold on the real tables."""
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from cohortlab.operators import cohorts, features, stats

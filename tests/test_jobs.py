@@ -4,7 +4,6 @@ stages each job promises to write."""
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from cohortlab.plans import jobs, learning, mortality
 from cohortlab.plans import mortality_sql as s

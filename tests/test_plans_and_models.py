@@ -2,10 +2,9 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from cohortlab.operators import clustering, evaluation
-from cohortlab.plans import classifiers, learning, mortality, phenotyping
+from cohortlab.plans import classifiers, mortality, phenotyping
 
 PYTHON_NODES = ("ArrowEvalPython", "BatchEvalPython", "FlatMapGroupsInPandas", "MapInPandas")
 

@@ -129,7 +129,6 @@ def test_keyed_table_compaction_and_replay(spark, tmp_path):
 
 
 def test_ingest_stream_survives_a_crash_mid_batch(spark, odd_dir, arrivals, tmp_path, monkeypatch):
-    from pyspark.sql import functions as F
     from cohortlab.operators.ingest import ingest_events
     src, paths = arrivals
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
@@ -154,7 +153,6 @@ def test_ingest_stream_survives_a_crash_mid_batch(spark, odd_dir, arrivals, tmp_
 
 
 def test_profile_stream_survives_a_crash_after_upsert(spark, odd_dir, arrivals, tmp_path, monkeypatch):
-    from pyspark.sql import functions as F
     from cohortlab.operators import stats as stats_ops
     src, paths = arrivals
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
