@@ -153,22 +153,21 @@ def test_ingest_stream_survives_a_crash_mid_batch(spark, odd_dir, arrivals, tmp_
 
 
 def test_profile_stream_survives_a_crash_after_upsert(spark, odd_dir, arrivals, tmp_path, monkeypatch):
-    from cohortlab.operators import stats as stats_ops
     src, paths = arrivals
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
     deaths = spark.read.parquet(os.path.join(odd_dir, "mortality.parquet"))
     arrive(paths, src)
     calls = {"n": 0}
-    real = stats_ops.cohort_summary
+    real = st.summary_from_histogram
 
-    def failing_once(profile, *args, **kwargs):
+    def failing_once(hist):
         calls["n"] += 1
-        summary = real(profile, *args, **kwargs)
+        summary = real(hist)
         if calls["n"] == 2:
             summary = summary.withColumn("cohort", F.raise_error(F.lit("simulated crash")))
         return summary
 
-    monkeypatch.setattr(st.stats, "cohort_summary", failing_once)
+    monkeypatch.setattr(st, "summary_from_histogram", failing_once)
     with pytest.raises(Exception):
         st.run_profile_stream(spark, src, deaths, out, ck, max_files_per_trigger=2)
     st.run_profile_stream(spark, src, deaths, out, ck, max_files_per_trigger=2)
