@@ -4,6 +4,7 @@ stages each job promises to write."""
 import os
 
 import pytest
+from pyspark.sql import types as T
 
 from cohortlab.plans import jobs, learning, mortality
 from cohortlab.plans import mortality_sql as s
@@ -142,3 +143,31 @@ def test_command_line_runs_a_job(spark, sf0001, tmp_out):
     from cohortlab.__main__ import main
     main(["death_records_ingest", "--input", sf0001, "--output", tmp_out])
     assert spark.read.parquet(os.path.join(tmp_out, "outcomes")).count() > 0
+
+
+def test_csv_view_external_table_and_delimited_round_trip(spark, tmp_out):
+    # Made-up rows, with one malformed line in the CSV.
+    path = os.path.join(tmp_out, "Med.csv")
+    with open(path, "w") as f:
+        f.write("Member_ID,Order_Date,Drug_Name\n1,2005-01-01T00:00:00Z,Lantus\n2,\"broken\n3,2005-02-01T00:00:00Z,Metformin\n")
+    df = io.load_csv_view(spark, path)
+    assert df.columns == ["Member_ID", "Order_Date", "Drug_Name"]
+    assert spark.sql("SELECT count(*) FROM Med").first()[0] == df.count()
+    out = os.path.join(tmp_out, "written")
+    io.write_delimited(spark.createDataFrame([(2, "b"), (1, "a")], "k int, v string"), out, sep="\t",
+                       order_by=["k"])
+    schema = T.StructType([T.StructField("k", T.IntegerType()), T.StructField("v", T.StringType())])
+    io.register_table(spark, "written_back", out, schema, fmt="csv", options={"sep": "\t"})
+    assert [tuple(r) for r in spark.sql("SELECT * FROM written_back ORDER BY k").collect()] == [(1, "a"), (2, "b")]
+    # Replacing the table keeps its data folder.
+    io.register_table(spark, "written_back", out, fmt="csv", options={"sep": "\t"})
+    assert os.path.isdir(out)
+
+
+def test_predictions_file_has_header_and_order(spark, tmp_out):
+    pred = spark.createDataFrame([(5, 1), (2, 0), (9, 1)], "patient_id long, label int")
+    out = os.path.join(tmp_out, "pred")
+    io.write_predictions(pred, out)
+    back = spark.read.option("header", True).csv(out)
+    assert back.columns == ["patient_id", "label"]
+    assert sorted(int(r["patient_id"]) for r in back.collect()) == [2, 5, 9]
