@@ -144,9 +144,11 @@ def heart_counts(spark: SparkSession, data_dir: str) -> DataFrame:
                                     vocab_code_col="event_id", vocab_id_col="idx")
 
 
-def heart_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Samples indexed by the supplied code map: ``feature_ids array<bigint>``."""
-    norm = features.max_normalize(heart_counts(spark, data_dir), key_col="idx")
+def heart_samples(spark: SparkSession, data_dir: str, counts: DataFrame | None = None) -> DataFrame:
+    """Samples indexed by the supplied code map: ``feature_ids array<bigint>``.
+    ``counts`` may pass in :func:`heart_counts` already computed."""
+    counts = heart_counts(spark, data_dir) if counts is None else counts
+    norm = features.max_normalize(counts, key_col="idx")
     return features.assemble_vectors(norm, group_cols=("patient_id", "label"), id_col="idx")
 
 
@@ -154,15 +156,18 @@ def heart_feature_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     return heart_samples(spark, data_dir).select("patient_id", "label", "feature_ids", "feature_values")
 
 
-def unlabeled_patient_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Features of new patients, scaled by the training maxima per code."""
+def unlabeled_patient_features(spark: SparkSession, data_dir: str,
+                               training_counts: DataFrame | None = None) -> DataFrame:
+    """Features of new patients, scaled by the training maxima per code
+    (from ``training_counts``, the :func:`heart_counts`, when given)."""
     new = tables.read_table(spark, data_dir, "scoring_events")
     valid = cohorts.drop_missing(cohorts.valid_events(new))
     counts = features.count_features(valid)
     fmap = tables.read_table(spark, data_dir, "feature_map")
     enc = features.encode_features(counts, fmap, id_col="idx",
                                    vocab_code_col="event_id", vocab_id_col="idx")
-    train_max = features.feature_maxima(heart_counts(spark, data_dir), "idx", "count")
+    training_counts = heart_counts(spark, data_dir) if training_counts is None else training_counts
+    train_max = features.feature_maxima(training_counts, "idx", "count")
     norm = features.max_normalize(enc, key_col="idx", maxima=train_max)
     return features.assemble_vectors(norm, id_col="idx")
 
