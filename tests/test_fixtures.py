@@ -121,3 +121,19 @@ def test_properties_on_tables(spark, sf001):
     voc = mortality.code_vocabulary(spark, sf001)
     ids = sorted(r["feature_id"] for r in voc.collect())
     assert ids == list(range(len(ids)))
+
+
+def test_approx_quartiles_within_rank_tolerance(spark, sf001):
+    prof = mortality.patient_event_profile(spark, sf001).toPandas()
+    prof["cohort"] = prof["label"].map({1: "dead", 0: "alive"})
+    got = mortality.approx_cohort_quantiles(spark, sf001).toPandas()
+    cols = {"event_count": "n_events", "encounter_count": "n_encounters", "record_length": "record_length"}
+    assert len(got) == 2 * 3 * 3
+    for _, r in got.iterrows():
+        vals = prof.loc[prof["cohort"] == r["cohort"], cols[r["metric"]]].sort_values().to_numpy()
+        n = len(vals)
+        assert r["n_patients"] == n
+        # Some rank of the reported value lies within 0.01 n of q n.
+        lo = (vals < r["value"]).sum()
+        hi = (vals <= r["value"]).sum()
+        assert hi > 0 and lo - 0.01 * n <= r["q"] * n <= hi + 0.01 * n

@@ -212,3 +212,11 @@ def test_ensemble_roc_points_match_brute_force(spark, sf0001):
         tpr = ((scored["score"] >= s) & (scored["label"] == 1)).sum() / P
         fpr = ((scored["score"] >= s) & (scored["label"] != 1)).sum() / N
         assert pts[s] == pytest.approx((fpr, tpr))
+
+
+def test_approx_auc_close_to_exact_on_tables(spark, sf001):
+    scored = learning.sgd_model_test(spark, sf001)
+    exact = evaluation.roc_auc(scored).first()
+    approx = evaluation.approx_roc_auc(scored).first()
+    assert (approx["n_pos"], approx["n_neg"]) == (exact["n_pos"], exact["n_neg"])
+    assert abs(approx["auc"] - exact["auc"]) <= 0.005
