@@ -5,7 +5,7 @@ from __future__ import annotations
 import argparse
 
 from cohortlab.plans.jobs import JOBS
-from cohortlab.session import build_session
+from cohortlab.session import build_session, release_scratch
 
 
 def main(argv=None) -> None:
@@ -16,8 +16,11 @@ def main(argv=None) -> None:
     parser.add_argument("--master", default=None, help="Spark master; default from spark-submit")
     args = parser.parse_args(argv)
     spark = build_session(args.master)
-    result = JOBS[args.job](spark, args.input, args.output)
-    print(f"{args.job}: {result.count()} rows written under {args.output}")
+    try:
+        result = JOBS[args.job](spark, args.input, args.output)
+        print(f"{args.job}: {result.count()} rows written under {args.output}")
+    finally:
+        release_scratch(spark)
 
 
 if __name__ == "__main__":

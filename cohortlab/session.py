@@ -60,10 +60,40 @@ def scratch_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+# Scratch paths handed out in this process, per application, so that a run
+# can remove exactly the intermediate tables it wrote and nothing else.
+_MADE: dict[str, list[str]] = {}
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique path under the scratch folder for one intermediate table."""
     base = scratch_dir(spark).rstrip("/")
-    return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+    _MADE.setdefault(spark.sparkContext.applicationId, []).append(path)
+    return path
+
+
+def release_scratch(spark: SparkSession) -> int:
+    """Delete the intermediate tables this application wrote with
+    ``scratch_path`` and return how many were removed.
+
+    Only paths handed out in this run are touched, never the scratch folder
+    itself or anything another run put there.  Frames that still read a
+    staged table fail after this, so call it once the job's outputs are
+    written (the command line does so after each job).
+    """
+    paths = _MADE.pop(spark.sparkContext.applicationId, [])
+    if not paths:
+        return 0
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    for path in paths:
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(conf)
+        if fs.exists(hpath) and fs.delete(hpath, True):
+            removed += 1
+    return removed
 
 
 def join_path(base: str, *parts: str) -> str:

@@ -1,6 +1,8 @@
 """Session helpers: the scratch folder comes from the session, stage tables
 live under it, and the package can be shipped to Python workers."""
 
+import os
+
 from pyspark.sql import functions as F
 
 from cohortlab import session
@@ -26,3 +28,21 @@ def test_ship_package_is_idempotent(spark):
     session.ship_package(spark)
     session.ship_package(spark)
     assert spark.sparkContext.applicationId in session._SHIPPED
+
+
+def test_release_scratch_removes_only_this_runs_stage_tables(spark, tmp_path):
+    app = spark.sparkContext.applicationId
+    earlier = session._MADE.pop(app, [])
+    try:
+        staged = session.checkpointed(spark.range(5), "released")
+        assert staged.count() == 5
+        path = session._MADE[app][0]
+        local = path.split("file:", 1)[-1]
+        neighbour = tmp_path / "not-made-here"
+        neighbour.mkdir()
+        assert session.release_scratch(spark) == 1
+        assert not os.path.exists(local)
+        assert neighbour.exists()
+        assert session.release_scratch(spark) == 0
+    finally:
+        session._MADE.setdefault(app, []).extend(earlier)
