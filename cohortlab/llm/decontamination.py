@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlab.llm.spans import join_spans
 from cohortlab.session import ship_package
 
 WINDOW_WORDS = 10
@@ -116,17 +117,6 @@ def _search(docs: DataFrame, block: dict[bytes, set]) -> DataFrame:
         find, f"doc_id {kind}, n_words long, hits array<struct<start:long,end:long>>, items array<string>")
 
 
-def _join_spans(spans):
-    """Union of spans that are sorted by start."""
-    empty = F.array().cast("array<struct<start:long,end:long>>")
-    last = lambda acc: F.element_at(acc, -1)
-    return F.aggregate(spans, empty, lambda acc, s: F.when(
-        (F.size(acc) > 0) & (s["start"] <= F.get(acc, F.size(acc) - 1)["end"]),
-        F.concat(F.slice(acc, F.lit(1), F.size(acc) - 1), F.array(F.struct(
-            last(acc)["start"].alias("start"), F.greatest(last(acc)["end"], s["end"]).alias("end")))))
-        .otherwise(F.concat(acc, F.array(s))))
-
-
 def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS,
                   block_windows: int = BLOCK_WINDOWS) -> DataFrame:
     """Where benchmark windows occur in each document.
@@ -156,7 +146,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
         every = every.unionByName(more)
     return every.groupBy("doc_id").agg(
         F.max("n_words").alias("n_words"),
-        _join_spans(F.array_sort(F.flatten(F.collect_list("hits")))).alias("hits"),
+        join_spans(F.array_sort(F.flatten(F.collect_list("hits")))).alias("hits"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
 
 
