@@ -193,7 +193,8 @@ def read_token_files(manifest: DataFrame, folder: str, doc_ids: list[int] | None
                     if rows:
                         yield table(rows)
 
-    files = manifest.select("file", "start").repartition("file")
+    # The manifest is small, but each of its rows stands for a file: one task for each.
+    files = manifest.select("file", "start").repartition(max(1, manifest.count()))
     return files.mapInArrow(read, "doc_id long, start long, n_tokens long, ids_crc32 long" + ", ids binary" * keep_ids)
 
 
