@@ -9,8 +9,10 @@ were drawn independently.  Bands of bins make buckets that hold similar sets.
 
 Equal sets are joined first.  Members of a bucket are then compared with the
 bucket's documents that they share most bands with, which connects most of a
-group of copies.  Only where a bucket still holds several components are its
-documents compared across them.  Every link is confirmed on the full sets.
+group of copies.  Where a bucket still holds several components, its documents
+meet their most similar neighbour in another one, and where that leaves several,
+the sets are compared across components inside the bucket.  Only links leave a
+bucket, never all its pairs, and each is confirmed on the full texts.
 """
 
 from __future__ import annotations
@@ -142,7 +144,7 @@ def describe(docs: DataFrame, words: int, rows: int) -> DataFrame:
         run, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, marks binary")
 
 
-def confirm(pairs: DataFrame, docs: DataFrame, words: int, similarity: float) -> DataFrame:
+def confirm(pairs: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
     """The ``a, b`` of ``pairs`` whose full shingle sets reach ``similarity``."""
     percent = round(similarity * 1_000_000)
 
@@ -161,9 +163,6 @@ def confirm(pairs: DataFrame, docs: DataFrame, words: int, similarity: float) ->
                 keep.append(both > 0 and 1_000_000 * both >= percent * (len(first) + len(second) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    # Only texts of documents in a pair are kept for the two joins.
-    used = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = checkpointed(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")).join(used, "doc_id"), "pair-texts")
     joined = (pairs.join(texts.withColumnsRenamed({"doc_id": "b", "text": "text_b"}), "b")
               .join(texts.withColumnsRenamed({"doc_id": "a", "text": "text_a"}), "a"))
     return joined.select("a", "b", "text_a", "text_b").mapInArrow(run, "a long, b long")
@@ -195,23 +194,72 @@ def components(edges: DataFrame) -> DataFrame:
         named.select(F.col("component").alias("doc_id"), "component").distinct())
 
 
-def _across(groups, least_equal: int):
-    """Pairs in different components of a bucket whose marks agree in enough bins."""
+def _bucket(group):
+    """Ids, components, marks and the rows outside the bucket's largest component."""
     import numpy as np
+
+    ids, parts = group["doc_id"].to_numpy(), group["component"].to_numpy()
+    marks = np.frombuffer(b"".join(group["marks"].to_pylist()), "u1").reshape(len(ids), -1)
+    names, sizes = np.unique(parts, return_counts=True)
+    return ids, parts, marks, np.flatnonzero(parts != names[sizes.argmax()])
+
+
+def _pairs(found: list[tuple[int, int]]):
     import pyarrow as pa
 
-    ids, parts = groups["doc_id"].to_numpy(), groups["component"].to_numpy()
-    marks = np.frombuffer(b"".join(groups["marks"].to_pylist()), "u1").reshape(len(ids), -1)
-    sizes = dict(zip(*np.unique(parts, return_counts=True)))
-    most = max(sizes, key=lambda c: (sizes[c], -c))
-    a, b = [], []
-    for i in np.flatnonzero(parts != most):
-        near = (marks == marks[i]).sum(axis=1) >= least_equal
-        near &= (parts == most) | (parts < parts[i])
-        near &= parts != parts[i]
-        a.append(np.minimum(ids[near], ids[i]))
-        b.append(np.maximum(ids[near], ids[i]))
-    return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)}) if a else pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+    return pa.table({"a": pa.array([min(p) for p in found], pa.int64()), "b": pa.array([max(p) for p in found], pa.int64())})
+
+
+def _nearest_elsewhere(group, least_equal: int):
+    """For each document outside the largest component, the most similar one of another component."""
+    ids, parts, marks, outside = _bucket(group)
+    found = []
+    for i in outside:
+        equal = (marks == marks[i]).sum(axis=1)
+        equal[parts == parts[i]] = 0
+        if equal.max() >= least_equal:
+            found.append((ids[i], ids[equal.argmax()]))
+    return _pairs(found)
+
+
+def _links_elsewhere(group, least_equal: int, similarity: float):
+    """Links between components, from the sets; a pair counts in the first band that it shares."""
+    import numpy as np
+
+    ids, parts, marks, outside = _bucket(group)
+    band = group["band"][0].as_py()
+    bands = np.array(group["bands"].to_pylist(), "i8")[:, :band]
+    sets = [np.frombuffer(x, "u4") for x in group["shingles"].to_pylist()]
+    sizes = np.array([len(x) for x in sets])
+    found = []
+    for i in outside:
+        near = ((marks == marks[i]).sum(axis=1) >= least_equal) & (parts != parts[i]) & ~(bands == bands[i]).any(axis=1)
+        near &= ~np.isin(np.arange(len(ids)), outside) | (parts < parts[i])
+        at = np.flatnonzero(near)
+        if len(at):
+            inside = np.isin(np.concatenate([sets[j] for j in at]), sets[i])
+            both = np.add.reduceat(inside, np.concatenate([[0], np.cumsum(sizes[at])[:-1]]), dtype="i8")
+            found += [(ids[i], ids[j]) for j in at[both >= (similarity - 1e-9) * (sizes[i] + sizes[at] - both)]]
+    return _pairs(found)
+
+
+def _short_sets(texts: DataFrame, words: int) -> DataFrame:
+    """``doc_id, shingles`` with 32 bits of each shingle: enough to choose links that are confirmed later."""
+    def run(batches):
+        import pyarrow as pa
+
+        for batch in batches:
+            sets = [shingle_set(t.as_py(), words).astype("u4").tobytes() for t in batch["text"]]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sets, pa.binary())], names=["doc_id", "shingles"])
+
+    return texts.select("doc_id", "text").mapInArrow(run, "doc_id long, shingles binary")
+
+
+def _open_buckets(entries: DataFrame, parts: DataFrame) -> DataFrame:
+    """Entries, with their component, of the buckets that hold several components."""
+    placed = checkpointed(entries.join(parts, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")), "placed")
+    several = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    return placed.join(several.select("key"), "key")
 
 
 def near_copy_groups(docs: DataFrame, words: int = WORDS, similarity: float = SIMILARITY) -> DataFrame:
@@ -231,24 +279,32 @@ def near_copy_groups(docs: DataFrame, words: int = WORDS, similarity: float = SI
     classes = checkpointed(found.where("n_shingles > 0 and doc_id is not null").groupBy(*digest).agg(
         F.min_by(F.struct("bands", "marks"), "doc_id").alias("s"), F.min("doc_id").alias("doc_id"))
         .select(*digest, "doc_id", "s.bands", "s.marks"), "set-classes")
-    entries = classes.select("doc_id", F.explode("bands").alias("key"))
+    entries = classes.select("doc_id", F.posexplode("bands").alias("band", "key"))
     shared = entries.groupBy("key").agg(F.min("doc_id").alias("head"), F.max("doc_id").alias("tail")).where("head < tail")
-    entries = checkpointed(entries.join(shared, "key"), "buckets")
+    entries = checkpointed(entries.join(shared.select("key", "head"), "key"), "buckets")
+    texts = checkpointed(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
+                         .join(entries.select("doc_id").distinct(), "doc_id"), "bucket-texts")
+
+    def linked(pairs):
+        return checkpointed(confirm(checkpointed(pairs, "pairs"), texts, words, similarity), "links")
+
     # Each document meets the heads that it shares most bands with.
     met = entries.where("head < doc_id").groupBy("doc_id", "head").count()
     best = met.groupBy("doc_id").agg(F.max_by("head", F.struct("count", -F.col("head"))).alias("near"), F.min("head").alias("first"))
-    pairs = best.select(F.col("doc_id").alias("b"), F.explode(F.array_distinct(F.array("near", "first"))).alias("a")).select("a", "b")
-    links = checkpointed(confirm(checkpointed(pairs, "first-pairs"), docs, words, similarity), "links")
-    parts = components(links)
-
-    placed = entries.join(parts, "doc_id", "left").select("key", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    placed = checkpointed(placed, "placed")
-    split = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("key")
+    links = linked(best.select(F.explode(F.array_distinct(F.array("near", "first"))).alias("a"), F.col("doc_id").alias("b")))
+    entries = entries.drop("head")
     # Three and a half standard deviations below the similarity, in bins.
     least_equal = int(BINS * (similarity - 3.5 * (similarity * (1 - similarity) / BINS) ** 0.5))
-    open_buckets = placed.join(split, "key").join(classes.select("doc_id", "marks"), "doc_id")
-    more = open_buckets.groupBy("key").applyInArrow(lambda t: _across(t, least_equal), "a long, b long").distinct()
-    links = links.unionByName(confirm(checkpointed(more, "other-pairs"), docs, words, similarity))
+    marks = classes.select("doc_id", "marks")
+    rest = _open_buckets(entries, components(links)).join(marks, "doc_id")
+    links = links.unionByName(linked(rest.groupBy("key").applyInArrow(
+        lambda group: _nearest_elsewhere(group, least_equal), "a long, b long").distinct()))
+
+    rest = checkpointed(_open_buckets(entries, components(links)), "open-buckets")
+    sets = _short_sets(texts.join(rest.select("doc_id").distinct(), "doc_id"), words)
+    rest = rest.join(classes.select("doc_id", "marks", "bands"), "doc_id").join(sets, "doc_id")
+    links = links.unionByName(linked(rest.groupBy("key").applyInArrow(
+        lambda group: _links_elsewhere(group, least_equal, similarity), "a long, b long").distinct()))
     parts = components(links)
 
     named = classes.join(parts, "doc_id", "left").select(*digest, F.coalesce("component", "doc_id").alias("component_id"))
