@@ -19,10 +19,14 @@ def _blank(c):
     return c.isNull() | (F.trim(c) == "")
 
 
+# Casts alone would also take "5f", "7d", "0x1p3" and "inf" for numbers.
+DECIMAL = r"^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*$"
+
+
 def _lab_number(text):
-    """The lab result as a double, NULL when empty, non-numeric or NaN."""
-    num = F.expr(f"try_cast({text} AS DOUBLE)") if isinstance(text, str) else text.try_cast("double")
-    return F.when(~F.isnan(num), num)
+    """The lab result as a double, NULL unless the text is a decimal number."""
+    text = F.col(text) if isinstance(text, str) else text
+    return F.when(text.rlike(DECIMAL), text.try_cast("double"))
 
 
 def as_text(df: DataFrame) -> DataFrame:

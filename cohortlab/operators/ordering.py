@@ -54,25 +54,6 @@ def running_totals(df: DataFrame, order_by: list, sums: dict[str, Column] | None
         n_rows = staged.count()
     n_buckets = max(1, math.ceil(n_rows / max(1, rows_per_bucket)))
 
-    if n_buckets == 1 and not part:
-        w = Window.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        out = staged
-        for name, tmp in tmp_cols.items():
-            out = out.withColumn(name, F.sum(tmp).over(w))
-        if index_col:
-            out = out.withColumn(index_col, F.col(index_col) - 1)
-        return out.drop(*tmp_cols.values())
-
-    if n_buckets == 1:
-        w = (Window.partitionBy(*part).orderBy(*order_cols)
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        out = staged
-        for name, tmp in tmp_cols.items():
-            out = out.withColumn(name, F.sum(tmp).over(w))
-        if index_col:
-            out = out.withColumn(index_col, F.col(index_col) - 1)
-        return out.drop(*tmp_cols.values())
-
     ranged = checkpointed(staged.repartitionByRange(n_buckets, *[F.col(p) for p in part], *order_cols)
                           .withColumn("__bucket", F.spark_partition_id()))
     totals = ranged.groupBy(*part, "__bucket").agg(

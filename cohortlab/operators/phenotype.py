@@ -2,8 +2,8 @@
 
 Lists and limits come from a criteria table (list_name, code, match,
 limit_value); text is compared trimmed and lower-cased on both sides.  The
-criteria table is a short fixed list, so its rows are turned into column
-expressions on the driver; everything per patient is one grouped aggregate
+distinct names of the records are joined to the criteria, and the records to
+what their names match; everything per patient is one grouped aggregate
 with map-side partial aggregation, so a patient with many records costs no
 more than a few partial rows per task.
 
@@ -17,71 +17,56 @@ more than a few partial rows per task.
 
 from __future__ import annotations
 
-from collections import defaultdict
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import norm_text
 
-MAX_CRITERIA_ROWS = 100_000
-
-
-class Criteria:
-    """Criteria lists keyed by list name, each a list of (text, match, limit)."""
-
-    def __init__(self, rows):
-        self.lists = defaultdict(list)
-        for r in rows:
-            text = (r["code"] or "").strip().lower()
-            self.lists[r["list_name"]].append((text, r["match"], r["limit_value"]))
-
-    @classmethod
-    def from_table(cls, criteria: DataFrame) -> "Criteria":
-        rows = criteria.limit(MAX_CRITERIA_ROWS + 1).collect()
-        if len(rows) > MAX_CRITERIA_ROWS:
-            raise ValueError("criteria table is larger than a rule list should be")
-        return cls(rows)
-
-    def matches(self, list_name: str, text: Column) -> Column:
-        """True when ``text`` (already normalised) matches any entry of the list."""
-        exact = sorted({t for t, m, _ in self.lists[list_name] if m == "exact"})
-        cond = text.isin(exact) if exact else F.lit(False)
-        for t, m, _ in self.lists[list_name]:
-            if m == "prefix":
-                cond = cond | text.startswith(t)
-            elif m == "contains":
-                cond = cond | text.contains(t)
-        return cond
-
-    def limit_rule(self, list_name: str, text: Column, value: Column, strict: bool) -> Column:
-        cond = F.lit(False)
-        for t, _, limit in self.lists[list_name]:
-            if limit is None:
-                continue
-            over = value > F.lit(limit) if strict else value >= F.lit(limit)
-            cond = cond | ((text == F.lit(t)) & over)
-        return cond
-
-
-def patient_flags(records: DataFrame, criteria: Criteria) -> DataFrame:
+LISTS = ("t1dm_dx", "t2dm_dx", "t1dm_med", "t2dm_med", "glucose_test", "dm_related_dx")
+
+
+def name_rules(names: DataFrame, criteria: DataFrame) -> DataFrame:
+    """What each distinct ``name`` matches: a flag for each list and the least
+    abnormal values (``ge_limit`` inclusive, ``gt_limit`` exclusive).
+
+    A prefix or fragment is found by joining the pieces of the name that are
+    as long as some criterion, so any number of criteria may be given.
+    """
+    rules = criteria.select("list_name", "match", "limit_value", F.coalesce(norm_text("code"), F.lit("")).alias("part")).distinct()
+    lengths = [r[0] for r in rules.where("match != 'exact'").select(F.length("part")).distinct().collect()]
+    name, sizes = F.col("name"), F.array(*[F.lit(n) for n in sorted(lengths)]).cast("array<int>")
+    fits = F.filter(sizes, lambda n: n <= F.length(name))
+    starts = lambda n: F.sequence(F.lit(1), F.length(name) - n + 1)
+    parts = F.flatten(F.transform(fits, lambda n: F.transform(starts(n), lambda i: F.struct(
+        F.substring(name, i, n).alias("part"), F.when(i == 1, "prefix").otherwise("contains").alias("place")))))
+    whole = names.select("name", name.alias("part"), F.lit("exact").alias("place"))
+    pieces = whole.unionByName(names.select("name", F.explode(parts).alias("p")).select("name", "p.part", "p.place")).distinct()
+    is_limit = F.col("list_name").startswith("abnormal_lab")
+    hits = pieces.join(rules, "part").where(
+        F.when(is_limit | (F.col("match") == "exact"), F.col("place") == "exact")
+        .when(F.col("match") == "prefix", F.col("place") == "prefix").otherwise(F.col("place") != "exact"))
+    least = lambda name: F.min(F.when(F.col("list_name") == name, F.col("limit_value")))
+    return hits.groupBy("name").agg(*[F.bool_or(F.col("list_name") == n).alias(n) for n in LISTS],
+                                    least("abnormal_lab_ge").alias("ge_limit"), least("abnormal_lab_gt").alias("gt_limit"))
+
+
+def patient_flags(records: DataFrame, criteria: DataFrame) -> DataFrame:
     """One row per patient of the records with every flag the rules need."""
-    name = norm_text("name")
+    named = records.withColumn("name", norm_text("name"))
+    rules = name_rules(named.where("name is not null").select("name").distinct(), criteria)
     src = F.col("source")
     dx, med, lab = src == "diagnostic", src == "medication", src == "lab"
-    t1_med = med & criteria.matches("t1dm_med", name)
-    t2_med = med & criteria.matches("t2dm_med", name)
-    glucose = lab & criteria.matches("glucose_test", name)
-    abnormal = lab & (criteria.limit_rule("abnormal_lab_ge", name, F.col("value"), strict=False)
-                      | criteria.limit_rule("abnormal_lab_gt", name, F.col("value"), strict=True))
-    return records.groupBy("patient_id").agg(
-        F.bool_or(dx & criteria.matches("t1dm_dx", name)).alias("t1_dx"),
-        F.bool_or(dx & criteria.matches("t2dm_dx", name)).alias("t2_dx"),
-        F.min(F.when(t1_med, F.col("event_date"))).alias("first_t1_med"),
-        F.min(F.when(t2_med, F.col("event_date"))).alias("first_t2_med"),
-        F.count_if(glucose).alias("n_glucose_labs"),
+    on = lambda n: F.coalesce(F.col(n), F.lit(False))
+    value = F.col("value")
+    abnormal = lab & (F.coalesce(value >= F.col("ge_limit"), F.lit(False)) | F.coalesce(value > F.col("gt_limit"), F.lit(False)))
+    return named.join(rules, "name", "left").groupBy("patient_id").agg(
+        F.bool_or(dx & on("t1dm_dx")).alias("t1_dx"),
+        F.bool_or(dx & on("t2dm_dx")).alias("t2_dx"),
+        F.min(F.when(med & on("t1dm_med"), F.col("event_date"))).alias("first_t1_med"),
+        F.min(F.when(med & on("t2dm_med"), F.col("event_date"))).alias("first_t2_med"),
+        F.count_if(lab & on("glucose_test")).alias("n_glucose_labs"),
         F.bool_or(abnormal).alias("abnormal_lab"),
-        F.bool_or(dx & criteria.matches("dm_related_dx", name)).alias("dm_related_dx"))
+        F.bool_or(dx & on("dm_related_dx")).alias("dm_related_dx"))
 
 
 def case_path() -> Column:
@@ -98,7 +83,7 @@ def is_control() -> Column:
     return ((F.col("n_glucose_labs") > 0) & ~F.col("abnormal_lab") & ~F.col("dm_related_dx"))
 
 
-def phenotype_table(records: DataFrame, criteria: Criteria) -> DataFrame:
+def phenotype_table(records: DataFrame, criteria: DataFrame) -> DataFrame:
     """``patient_id, phenotype (1 case, 2 control, 3 other), path, n_glucose_labs``."""
     flags = patient_flags(records, criteria).withColumn("path", case_path())
     return flags.select(

@@ -27,8 +27,8 @@ def clinical_records_quarantine(spark: SparkSession, data_dir: str) -> DataFrame
     return typed_records(spark, data_dir)[1]
 
 
-def criteria(spark: SparkSession, data_dir: str) -> phenotype.Criteria:
-    return phenotype.Criteria.from_table(tables.read_table(spark, data_dir, "phenotype_criteria"))
+def criteria(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.read_table(spark, data_dir, "phenotype_criteria")
 
 
 def phenotypes(spark: SparkSession, data_dir: str) -> DataFrame:

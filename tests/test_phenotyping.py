@@ -49,6 +49,27 @@ CRITERIA = [
 ]
 
 
+def rules(spark):
+    return spark.createDataFrame([(r["list_name"], r["code"], r["match"], r["limit_value"]) for r in CRITERIA],
+                                 "list_name string, code string, match string, limit_value double")
+
+
+def test_any_number_of_criteria(spark):
+    more = spark.range(120_000).selectExpr("'t2dm_dx' as list_name", "concat('X', id) as code", "'exact' as match",
+                                           "cast(null as double) as limit_value")
+    records = spark.createDataFrame([("diagnostic", "p1", dt.date(2005, 1, 1), "x119999", None),
+                                     ("diagnostic", "p2", dt.date(2005, 1, 1), "x120000", None)],
+                                    "source string, patient_id string, event_date date, name string, value double")
+    found = phenotype.phenotype_table(records, rules(spark).unionByName(more)).collect()
+    assert {r["patient_id"]: r["phenotype"] for r in found} == {"p1": 1, "p2": 3}
+
+
+def test_only_decimal_text_is_a_lab_value(spark):
+    texts = ["5f", "7d", "0x1p3", "inf", "NaN", " 6.5 ", "-.5", "1e2", "3."]
+    df = spark.createDataFrame([(t,) for t in texts], "numeric_result string")
+    assert [r[0] for r in df.select(clinical._lab_number("numeric_result")).collect()] == [None] * 5 + [6.5, -0.5, 100.0, 3.0]
+
+
 def test_rule_fixtures(spark):
     d = dt.date
     rows = [
@@ -83,7 +104,7 @@ def test_rule_fixtures(spark):
     ]
     records = spark.createDataFrame(rows, "source string, patient_id string, event_date date, name string, value double")
     table = {r["patient_id"]: (r["phenotype"], r["path"], r["n_glucose_labs"])
-             for r in phenotype.phenotype_table(records, phenotype.Criteria(CRITERIA)).collect()}
+             for r in phenotype.phenotype_table(records, rules(spark)).collect()}
     assert table["p1"][:2] == (1, 1)
     assert table["p2"][:2] == (1, 2)
     assert table["p3"][:2] == (1, 3)
