@@ -26,7 +26,7 @@ WORDS, SIMILARITY = 5, 0.8
 BINS = 256
 MISSED = 1e-5  # most of the pairs at the similarity that may share no band
 _UPPER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
-_TEXT_BLOCK = 1 << 20
+_TEXT_BLOCK = 1 << 18
 _TABLES: dict = {}
 
 
@@ -139,6 +139,7 @@ def describe(docs: DataFrame, words: int, rows: int) -> DataFrame:
             types = (pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary())
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *[pa.array(list(c), t) for c, t in zip(columns, types)]],
                                              names=["doc_id", "n_shingles", "set_a", "set_b", "bands", "marks"])
+        pa.default_memory_pool().release_unused()
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")).mapInArrow(
         run, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, marks binary")
@@ -162,6 +163,7 @@ def confirm(pairs: DataFrame, texts: DataFrame, words: int, similarity: float) -
                 both = len(np.intersect1d(first, second, assume_unique=True))
                 keep.append(both > 0 and 1_000_000 * both >= percent * (len(first) + len(second) - both))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+        pa.default_memory_pool().release_unused()
 
     joined = (pairs.join(texts.withColumnsRenamed({"doc_id": "b", "text": "text_b"}), "b")
               .join(texts.withColumnsRenamed({"doc_id": "a", "text": "text_a"}), "a"))

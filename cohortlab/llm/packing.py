@@ -28,13 +28,14 @@ MOST_NODES = 3_000
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID,
-                 capacity: int = CAPACITY, keep_ids: bool = True) -> DataFrame:
+                 capacity: int = CAPACITY, keep_ids: bool = True, remember: int = 400_000) -> DataFrame:
     """Tokenize ``doc_id, text`` and cut documents longer than ``capacity``.
 
     Returns ``doc_id, piece, start, length, ids_crc32`` and, unless
     ``keep_ids`` is false, ``ids`` (little-endian unsigned 32-bit).  Only the
     first piece of a document is shorter than ``capacity``.  A null or empty
-    text is a document that holds the end id alone.
+    text is a document that holds the end id alone.  ``remember`` bounds the
+    words whose ids a worker keeps: more of them save time, fewer save memory.
     """
     ship_package(docs.sparkSession)
     end = end_id.to_bytes(4, "little")
@@ -42,7 +43,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID,
     def cut(batches):
         import pyarrow as pa
 
-        tokens = encoder(tokenizer_file)
+        tokens = encoder(tokenizer_file, remember)
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
@@ -60,6 +61,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID,
                 types = (part["doc_id"].type, pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary())
                 arrays = {k: pa.array(v, t) for (k, v), t in zip(rows.items(), types)}
                 yield pa.RecordBatch.from_pydict(arrays if keep_ids else {k: v for k, v in arrays.items() if k != "ids"})
+        pa.default_memory_pool().release_unused()
 
     doc_type = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
@@ -235,9 +237,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Documents as pieces with token ids and their places in sequences."""
+    """Documents as pieces with token ids and their places in sequences.
+
+    Workers that also ran other steps keep fewer words, to leave them room.
+    """
     file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return pack_pieces(token_pieces(docs, file))
+    return pack_pieces(token_pieces(docs, file, remember=100_000))
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

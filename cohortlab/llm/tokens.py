@@ -28,7 +28,7 @@ _WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
 _HIDDEN = [b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b)]
 _BYTE_CHARS = {b: chr(256 + i) for i, b in enumerate(_HIDDEN)}
 _MOST_WORDS = 400_000
-_ENCODERS: dict[str, WordEncoder] = {}
+_ENCODERS: dict[tuple[str, int], WordEncoder] = {}
 
 
 def _pack_ids(ids: list[int]) -> bytes:
@@ -38,12 +38,13 @@ def _pack_ids(ids: list[int]) -> bytes:
 class WordEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids.
 
-    Words are remembered in two generations of ``_MOST_WORDS`` each.  A full
+    Words are remembered in two generations of ``remember`` each.  A full
     generation replaces the older one, and words met again move to the newer,
     so that frequent words stay.  Forgetting a word costs time, never an id.
     """
 
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, tokenizer_file: str, remember: int = _MOST_WORDS):
+        self.remember = remember
         # Spark runs a worker on each core; threads inside one would compete.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
@@ -93,7 +94,7 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text; a null text has none."""
-        if len(self.known) > _MOST_WORDS:
+        if len(self.known) > self.remember:
             self.known, self.older = {"": b""}, self.known
         get, out = self.known.get, []
         for text in texts:
@@ -109,8 +110,9 @@ class WordEncoder:
         return out
 
 
-def encoder(tokenizer_file: str) -> WordEncoder:
-    """This worker's encoder for a tokenizer file."""
-    if tokenizer_file not in _ENCODERS:
-        _ENCODERS[tokenizer_file] = WordEncoder(tokenizer_file)
-    return _ENCODERS[tokenizer_file]
+def encoder(tokenizer_file: str, remember: int = _MOST_WORDS) -> WordEncoder:
+    """This worker's encoder for a tokenizer file; it is kept for the worker's next tasks."""
+    key = (tokenizer_file, remember)
+    if key not in _ENCODERS:
+        _ENCODERS[key] = WordEncoder(*key)
+    return _ENCODERS[key]

@@ -131,6 +131,7 @@ def score_toxicity(docs: DataFrame, model: dict) -> DataFrame:
                 saving = windows.largest(text.as_py()) if windows else 0
                 found.append(max([p for s, p in steps if s <= saving], default=steps[0][1]))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.float64())], names=[*batch.schema.names, "toxicity"])
+        pa.default_memory_pool().release_unused()
 
     return docs.mapInArrow(score, StructType([*docs.schema.fields]).add("toxicity", DoubleType()))
 
