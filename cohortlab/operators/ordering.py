@@ -86,3 +86,12 @@ def dense_index(df: DataFrame, key_cols: list[str], index_col: str,
     out = running_totals(keys, [F.col(k).asc() for k in key_cols], index_col=index_col,
                          rows_per_bucket=rows_per_bucket)
     return out.withColumn(index_col, F.col(index_col).cast("int"))
+
+
+def fixed_layout(df: DataFrame, key: str = "patient_id", partitions: int = 32) -> DataFrame:
+    """The same rows in the same partitions and order on every cluster.
+
+    Fits that draw random rows for each partition (forests, k-means and mixture
+    starts) give the same model for the same rows then.  ``key`` is unique.
+    """
+    return df.repartition(partitions, key).sortWithinPartitions(key)

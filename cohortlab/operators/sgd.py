@@ -6,10 +6,9 @@ intercept: ``p = sigmoid(w . x)``, each entry's weight gains
 ``1 - 2 * eta * mu``.  The shrink is carried as one scale factor, so a step
 costs only the sample's entries.
 
-A single pass is sequential by nature.  :func:`sequential_sgd` keeps the data
-distributed: samples are range-partitioned into ordered chunks written to the
-shared scratch folder, one grouped pandas call per chunk updates every model's
-weights, and only the weights (model-sized) travel between chunks.
+A single pass is sequential by nature.  :func:`sequential_sgd` sorts each
+model's samples into one partition, on disk where they are many, and folds them
+batch by batch, so a task holds one batch and the weights.
 :func:`sharded_sgd` runs independent passes on disjoint shards in parallel and
 averages them (Zinkevich et al., 2010), the form that scales out.
 """
@@ -25,9 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlab.functions.columns import keyed_uniform, sigmoid
-from cohortlab.session import scratch_path, ship_package
-
-DEFAULT_ROWS_PER_CHUNK = 500_000
+from cohortlab.session import checkpointed, ship_package
 
 _WEIGHTS = T.StructType([
     T.StructField("model_id", T.IntegerType()),
@@ -59,17 +56,33 @@ def sgd_pass(ids_list, vals_list, labels, weights: np.ndarray, eta: float, mu: f
     return w
 
 
-def _pass_fn(n_features: int, eta: float, mu: float, start=None):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("patient_id", kind="mergesort")
-        model_id = int(pdf["model_id"].iloc[0])
-        init = None if start is None else start.value.get(model_id)
-        w = np.zeros(n_features) if init is None else np.array(init, dtype=np.float64)
-        w = sgd_pass(pdf["feature_ids"], pdf["feature_values"], pdf["label"], w, eta, mu)
+def _ordered_passes(samples: DataFrame, n_features: int, eta: float, mu: float) -> DataFrame:
+    """One pass for each ``model_id`` over its samples in patient order."""
+    ship_package(samples.sparkSession)
+
+    def weight_rows(model_id, w):
         return pd.DataFrame({"model_id": np.full(n_features, model_id, dtype=np.int32),
                              "feature_id": np.arange(n_features, dtype=np.int32),
                              "weight": w})
-    return run
+
+    def run(batches):
+        current, w = None, None
+        for batch in batches:
+            for model_id, part in batch.groupby("model_id", sort=False):
+                if model_id != current:
+                    if current is not None:
+                        yield weight_rows(current, w)
+                    current, w = model_id, np.zeros(n_features)
+                w = sgd_pass(part["feature_ids"], part["feature_values"], part["label"], w, eta, mu)
+        if current is not None:
+            yield weight_rows(current, w)
+
+    data = samples.select(F.col("model_id").cast("int").alias("model_id"), "patient_id",
+                          F.col("label").cast("int").alias("label"),
+                          F.col("feature_ids").cast("array<int>").alias("feature_ids"),
+                          F.col("feature_values").cast("array<double>").alias("feature_values"))
+    return (data.repartition("model_id").sortWithinPartitions("model_id", "patient_id")
+            .mapInPandas(run, _WEIGHTS))
 
 
 def sample_shape(samples: DataFrame) -> tuple[int, int]:
@@ -80,74 +93,32 @@ def sample_shape(samples: DataFrame) -> tuple[int, int]:
 
 
 def sequential_sgd(samples: DataFrame, n_features: int | None = None, eta: float = 0.01,
-                   mu: float = 0.0, rows_per_chunk: int = DEFAULT_ROWS_PER_CHUNK) -> DataFrame:
+                   mu: float = 0.0) -> DataFrame:
     """Exact single passes, one per ``model_id`` (0 when the column is absent):
     ``model_id, feature_id, weight`` for every model that has samples.
 
-    The fitted weights are model-sized, so they are computed eagerly and
-    returned as a small frame; the samples are persisted only while the
-    passes run, so their plan is evaluated once.  ``n_features`` defaults to
-    the largest index in the samples plus one.
+    The passes run at once and their weights are kept as a stage table, since
+    scoring reads them more than once.  ``n_features`` defaults to the largest
+    index in the samples plus one.
     """
-    spark = samples.sparkSession
-    ship_package(spark)
     if "model_id" not in samples.columns:
         samples = samples.withColumn("model_id", F.lit(0))
-    data = samples.select(F.col("model_id").cast("int").alias("model_id"), "patient_id",
-                          F.col("label").cast("int").alias("label"),
-                          F.col("feature_ids").cast("array<int>").alias("feature_ids"),
-                          F.col("feature_values").cast("array<double>").alias("feature_values"))
-    data = data.persist()
-    try:
-        n, width = sample_shape(data)
-        n_features = width if n_features is None else n_features
-        n_chunks = max(1, math.ceil(n / max(1, rows_per_chunk)))
-        weights: dict[int, np.ndarray] = {}
-        if n_chunks == 1:
-            out = data.groupBy("model_id").applyInPandas(_pass_fn(n_features, eta, mu), _WEIGHTS)
-            _collect_weights(out, weights)
-        else:
-            # Ordered chunks by patient range, written once so every chunk job
-            # reads only its own files and the chunk of each row is fixed.
-            path = scratch_path(spark, "sgd-chunks")
-            (data.repartitionByRange(n_chunks, "patient_id")
-             .withColumn("chunk", F.spark_partition_id())
-             .write.partitionBy("chunk").parquet(path))
-            chunked = spark.read.parquet(path)
-            chunk_ids = sorted(r["chunk"] for r in chunked.select("chunk").distinct().collect())
-            for chunk in chunk_ids:
-                start = spark.sparkContext.broadcast({k: v.tolist() for k, v in weights.items()})
-                part = chunked.filter(F.col("chunk") == chunk).drop("chunk")
-                out = part.groupBy("model_id").applyInPandas(_pass_fn(n_features, eta, mu, start), _WEIGHTS)
-                _collect_weights(out, weights)
-                start.unpersist()
-    finally:
-        data.unpersist()
-    rows = [(m, i, float(x)) for m, w in sorted(weights.items()) for i, x in enumerate(w)]
-    return spark.createDataFrame(rows, _WEIGHTS)
-
-
-def _collect_weights(out: DataFrame, weights: dict) -> None:
-    """Fold one job's per-model weight rows (model-sized) into ``weights``."""
-    for model_id, pdf in out.toPandas().groupby("model_id"):
-        weights[int(model_id)] = pdf.sort_values("feature_id")["weight"].to_numpy()
+    if n_features is None:
+        samples = checkpointed(samples, "sgd-samples")
+        _, n_features = sample_shape(samples)
+    return checkpointed(_ordered_passes(samples, n_features, eta, mu), "sgd-weights")
 
 
 def sharded_sgd(samples: DataFrame, n_features: int, shards: int, eta: float = 0.01,
                 mu: float = 0.0, seed: int = 6505) -> DataFrame:
     """Parallel passes on ``shards`` disjoint, repeatable shards (keyed hash of
     the patient), averaged per feature: ``feature_id, weight``.  With one
-    shard it is the exact single pass.  Raise ``shards`` with the input so
-    each shard fits one task's memory."""
+    shard it is the exact single pass.  Raise ``shards`` with the cluster."""
     if shards <= 1:
         return sequential_sgd(samples, n_features, eta, mu).select("feature_id", "weight")
-    ship_package(samples.sparkSession)
     sharded = samples.withColumn(
         "model_id", F.floor(keyed_uniform(seed, F.lit("shard"), "patient_id") * shards).cast("int"))
-    data = sharded.select("model_id", "patient_id", F.col("label").cast("int").alias("label"),
-                          F.col("feature_ids").cast("array<int>").alias("feature_ids"),
-                          F.col("feature_values").cast("array<double>").alias("feature_values"))
-    per_shard = data.groupBy("model_id").applyInPandas(_pass_fn(n_features, eta, mu), _WEIGHTS)
+    per_shard = _ordered_passes(sharded, n_features, eta, mu)
     return (per_shard.groupBy("feature_id")
             .agg((F.sum("weight") / F.lit(float(shards))).alias("weight")))
 

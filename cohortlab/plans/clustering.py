@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.operators import clustering, evaluation
+from cohortlab.operators.ordering import fixed_layout
 from cohortlab.plans import phenotyping
 from cohortlab.session import checkpointed
 
@@ -43,13 +44,13 @@ def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     _, projected = projection(spark, data_dir)
-    _, out = clustering.kmeans(projected.cache())
+    _, out = clustering.kmeans(fixed_layout(projected))
     return out.select("patient_id", "cluster")
 
 
 def gaussian_mixture_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     _, projected = projection(spark, data_dir)
-    _, out = clustering.gaussian_mixture(projected.cache())
+    _, out = clustering.gaussian_mixture(fixed_layout(projected))
     return out.select("patient_id", "cluster", "probability")
 
 
@@ -69,7 +70,7 @@ def phenotype_clustering_purity(spark: SparkSession, data_dir: str) -> DataFrame
     rows = []
     for feature_set, filtered in (("all", False), ("filtered", True)):
         _, projected = projection(spark, data_dir, filtered)
-        projected = projected.join(labels, "patient_id", "inner").cache()
+        projected = fixed_layout(projected.join(labels, "patient_id", "inner")).cache()
         results = {
             "kmeans": clustering.kmeans(projected)[1],
             "gmm": clustering.gaussian_mixture(projected)[1],

@@ -17,7 +17,7 @@ ETA = 0.01
 MU = 0.0
 N_MODELS = 5
 BAG_RATIO = 0.5
-SHARDS = 4
+SHARDS = 16
 
 
 def sgd_samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,12 +42,12 @@ def bagging_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kfold_assignments(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Five contiguous folds of the heart samples in patient order."""
-    return sampling.kfold_assign(mortality.heart_samples(spark, data_dir), k).select("patient_id", "fold")
+    return sampling.kfold_assign(mortality.heart_samples(spark, data_dir).select("patient_id"), k).select("patient_id", "fold")
 
 
 def shuffle_split_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five independent hold-out sets of exactly ceil(0.2 n) heart samples."""
-    return sampling.shuffle_splits(mortality.heart_samples(spark, data_dir)).select("round", "patient_id")
+    return sampling.shuffle_splits(mortality.heart_samples(spark, data_dir).select("patient_id")).select("round", "patient_id")
 
 
 def fit_single_sgd(samples: DataFrame, n_features: int | None = None) -> DataFrame:
@@ -103,7 +103,6 @@ def bagged_sgd_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_bagged(members, width)
 
 
-
 def bagged_ensemble_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sample scored by the mean probability of the ensemble members."""
     samples = checkpointed(sgd_samples(spark, data_dir), "samples")

@@ -34,16 +34,25 @@ def test_sgd_known_answer(spark):
     assert w == pytest.approx([-0.0012497, 0.025], abs=1e-7)
 
 
-def test_sgd_chunks_and_shrink_match_brute_force(spark):
+@pytest.fixture()
+def small_batches(spark):
+    """Python workers get two rows at a time, so a pass goes over several batches."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "2")
+    yield
+    spark.conf.set(key, before)
+
+
+def test_sgd_batches_and_shrink_match_brute_force(spark, small_batches):
     rows = [(7, 1, [0, 2], [1.0, 0.5]), (3, 0, [1], [0.25]), (5, 1, [], []),
             (9, 0, [0, 1, 2], [0.1, 0.2, 0.3]), (1, 1, [2], [1.0])]
     df = _samples(spark, rows)
     for mu in (0.0, 0.3):
         want = brute_pass(rows, 3, 0.5, mu)
-        one = sgd.sequential_sgd(df, 3, 0.5, mu).orderBy("feature_id").toPandas()["weight"]
-        many = sgd.sequential_sgd(df, 3, 0.5, mu, rows_per_chunk=2).orderBy("feature_id").toPandas()["weight"]
-        assert list(one) == pytest.approx(list(want))
-        assert list(many) == pytest.approx(list(want))
+        for width in (3, None):
+            got = sgd.sequential_sgd(df, width, 0.5, mu).orderBy("feature_id").toPandas()["weight"]
+            assert list(got) == pytest.approx(list(want))
 
 
 def test_sgd_model_train_matches_python_pass(spark, sf0001):
@@ -68,7 +77,7 @@ def test_sharded_auc_close_to_single(spark, sf001):
     samples = learning.sgd_samples(spark, sf001)
     n = learning.vocabulary_size(spark, sf001)
     single = evaluation.roc_auc(sgd.score_linear(samples, learning.fit_single_sgd(samples, n))).first()["auc"]
-    sharded = evaluation.roc_auc(sgd.score_linear(samples, sgd.sharded_sgd(samples, n, 4))).first()["auc"]
+    sharded = evaluation.roc_auc(sgd.score_linear(samples, sgd.sharded_sgd(samples, n, learning.SHARDS))).first()["auc"]
     assert abs(single - sharded) <= 0.05
 
 
@@ -187,13 +196,11 @@ def test_purity_known_answers(spark):
     assert evaluation.purity(spark.createDataFrame([], "cluster int, class int")).count() == 0
 
 
-def test_bagged_passes_chunked_equal_single(spark):
+def test_bagged_passes_match_brute_force(spark, small_batches):
     rows = [(i, i % 2, [i % 4, (i * 3) % 5], [0.5, 1.0]) for i in range(1, 40)]
     members = sampling.bagging_samples(_samples(spark, rows), 3, 0.6, seed=1)
     one = sgd.sequential_sgd(members, 5, 0.3, 0.1).orderBy("model_id", "feature_id").toPandas()
-    many = sgd.sequential_sgd(members, 5, 0.3, 0.1, rows_per_chunk=7).orderBy("model_id", "feature_id").toPandas()
-    assert list(one["model_id"]) == list(many["model_id"])
-    assert list(one["weight"]) == pytest.approx(list(many["weight"]))
+    assert list(one["model_id"]) == [m for m in (1, 2, 3) for _ in range(5)]
     picked = {(r["model_id"], r["patient_id"]) for r in members.collect()}
     for m in (1, 2, 3):
         own = [r for r in rows if (m, r[0]) in picked]
