@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.operators import clinical, evaluation, features, phenotype
+from cohortlab.session import checkpointed
 from cohortlab.sources import tables
 
 FAMILIES = (("diagnostic", "icd9"), ("lab", "lab"), ("medication", "med"))
@@ -99,7 +100,8 @@ def feature_tuples(spark: SparkSession, data_dir: str, filtered: bool) -> DataFr
 
 def feature_vectors(spark: SparkSession, data_dir: str, filtered: bool = False) -> DataFrame:
     """One sparse vector per patient over the (family, feature) index."""
-    tuples = feature_tuples(spark, data_dir, filtered)
+    # Both the index and the vectors read the tuples.
+    tuples = checkpointed(feature_tuples(spark, data_dir, filtered), "feature-tuples")
     index = features.dense_index(tuples, ["family", "feature"], "feature_id")
     n = index.count()
     enc = tuples.join(index, ["family", "feature"], "inner")
