@@ -11,8 +11,10 @@ Equal sets are joined first.  Members of a bucket are then compared with the
 bucket's documents that they share most bands with, which connects most of a
 group of copies.  Where a bucket still holds several components, its documents
 meet their most similar neighbour in another one, and where that leaves several,
-the sets are compared across components inside the bucket.  Only links leave a
-bucket, never all its pairs, and each is confirmed on the full texts.
+all pairs across components are compared: by their sketches first, then by the
+sets of the documents that may still be linked.  Buckets are compared in pairs
+of blocks, so that no task holds a large one.  Only links leave a comparison,
+never all its pairs, and each holds for the full texts.
 """
 
 from __future__ import annotations
@@ -25,6 +27,7 @@ from cohortlab.session import checkpointed, ship_package
 WORDS, SIMILARITY = 5, 0.8
 BINS = 256
 MISSED = 1e-5  # most of the pairs at the similarity that may share no band
+BLOCK_ROWS, BLOCK_SHINGLES = 1024, 2_000_000  # of a bucket, about so many are compared at once
 _UPPER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 _TEXT_BLOCK = 1 << 18
 _TABLES: dict = {}
@@ -145,12 +148,17 @@ def describe(docs: DataFrame, words: int, rows: int) -> DataFrame:
         run, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>, marks binary")
 
 
+def alike(first, second, similarity: float) -> bool:
+    """Whether the shared part of two shingle sets is at least ``similarity`` of the union."""
+    import numpy as np
+
+    both = len(np.intersect1d(first, second, assume_unique=True))
+    return both > 0 and 1_000_000 * both >= round(similarity * 1_000_000) * (len(first) + len(second) - both)
+
+
 def confirm(pairs: DataFrame, texts: DataFrame, words: int, similarity: float) -> DataFrame:
     """The ``a, b`` of ``pairs`` whose full shingle sets reach ``similarity``."""
-    percent = round(similarity * 1_000_000)
-
     def run(batches):
-        import numpy as np
         import pyarrow as pa
 
         last, first = None, None
@@ -159,9 +167,7 @@ def confirm(pairs: DataFrame, texts: DataFrame, words: int, similarity: float) -
             for a, own, other in zip(batch["a"].to_pylist(), batch["text_a"], batch["text_b"]):
                 if a != last:
                     last, first = a, shingle_set(own.as_py(), words)
-                second = shingle_set(other.as_py(), words)
-                both = len(np.intersect1d(first, second, assume_unique=True))
-                keep.append(both > 0 and 1_000_000 * both >= percent * (len(first) + len(second) - both))
+                keep.append(alike(first, shingle_set(other.as_py(), words), similarity))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
         pa.default_memory_pool().release_unused()
 
@@ -196,62 +202,131 @@ def components(edges: DataFrame) -> DataFrame:
         named.select(F.col("component").alias("doc_id"), "component").distinct())
 
 
-def _bucket(group):
-    """Ids, components, marks and the rows outside the bucket's largest component."""
-    import numpy as np
+def _block_pairs(rest: DataFrame) -> DataFrame:
+    """``rest`` dealt to comparisons ``key, block, asked``, whose size doesn't grow with the bucket.
 
-    ids, parts = group["doc_id"].to_numpy(), group["component"].to_numpy()
-    marks = np.frombuffer(b"".join(group["marks"].to_pylist()), "u1").reshape(len(ids), -1)
-    names, sizes = np.unique(parts, return_counts=True)
-    return ids, parts, marks, np.flatnonzero(parts != names[sizes.argmax()])
+    Documents outside the largest component of their bucket (``stray``) look for
+    links, so a block of them (``asking``) meets each block of the whole bucket.
+    """
+    stray = F.col("component") != F.col("largest")
+    size = F.struct("n", "component")
+    sizes = (rest.groupBy("key", "component").agg(F.count("*").alias("n"), F.sum("n_shingles").alias("s")).groupBy("key")
+             .agg(F.max_by("component", size).alias("largest"), F.sum("n").alias("n"), F.sum("s").alias("s"),
+                  F.max("n").alias("most"), F.max_by("s", size).alias("most_s")))
 
+    def blocks(n, s):
+        return F.greatest(F.ceil(n / BLOCK_ROWS), F.ceil(s / BLOCK_SHINGLES), F.lit(1))
 
-def _pairs(found: list[tuple[int, int]]):
-    import pyarrow as pa
+    sizes = sizes.select("key", "largest", blocks(F.col("n"), F.col("s")).alias("blocks"),
+                         blocks(F.col("n") - F.col("most"), F.col("s") - F.col("most_s")).alias("askers"))
+
+    def place(block, asked, asking):
+        return F.struct(block.cast("long").alias("block"), asked.cast("long").alias("asked"), F.lit(asking).alias("asking"))
+
+    draw = F.xxhash64("doc_id")
+    met = F.transform(F.sequence(F.lit(0), F.col("askers") - 1), lambda q: place(F.pmod(draw, "blocks"), q, False))
+    asks = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda p: place(p, F.pmod(draw, "askers"), True))
+    return (rest.join(sizes, "key").select(*rest.columns, stray.alias("stray"), F.explode(F.when(stray, F.concat(met, asks)).otherwise(met)).alias("at"))
+            .select(*rest.columns, "stray", "at.*"))
+
+
+class _Comparison:
+    """The rows of a block pair: ``asking`` ones look for documents of other components among the ``met``."""
+
+    def __init__(self, group, least_equal: int):
+        import numpy as np
+
+        self.ids, self.parts = group["doc_id"].to_numpy(), group["component"].to_numpy()
+        self.marks = np.frombuffer(b"".join(group["marks"].to_pylist()), "u1").reshape(len(self.ids), -1)
+        asking = group["asking"].to_numpy()
+        self.asking, self.met, self.least_equal = np.flatnonzero(asking), np.flatnonzero(~asking), least_equal
+        self.met_marks, self.met_parts = self.marks[self.met], self.parts[self.met]
+
+    def equal(self, i: int):
+        """Equal marks of row ``i`` and each met row, 0 where they are too few or the component is the same."""
+        import numpy as np
+
+        equal = np.count_nonzero(self.met_marks == self.marks[i], axis=1)
+        equal[(self.met_parts == self.parts[i]) | (equal < self.least_equal)] = 0
+        return equal
 
-    return pa.table({"a": pa.array([min(p) for p in found], pa.int64()), "b": pa.array([max(p) for p in found], pa.int64())})
+
+class _FirstMeetings(_Comparison):
+    """A comparison where each pair of documents counts once, in the first band that it shares."""
+
+    def __init__(self, group, least_equal: int):
+        import numpy as np
+
+        super().__init__(group, least_equal)
+        self.bands = np.array(group["bands"].to_pylist(), "i8").reshape(len(self.ids), -1)[:, :group["band"][0].as_py()]
+        self.met_bands, self.met_stray = self.bands[self.met], group["stray"].to_numpy()[self.met]
+
+    def near(self, i: int):
+        """Met rows that may be linked to row ``i``, the most similar first."""
+        import numpy as np
+
+        equal = self.equal(i)
+        equal[self.met_stray & (self.met_parts > self.parts[i])] = 0  # these ask themselves
+        at = np.flatnonzero(equal)
+        at = at[~(self.met_bands[at] == self.bands[i]).any(axis=1)]
+        return self.met[at[np.argsort(-equal[at], kind="stable")]]
 
 
 def _nearest_elsewhere(group, least_equal: int):
-    """For each document outside the largest component, the most similar one of another component."""
-    ids, parts, marks, outside = _bucket(group)
-    found = []
-    for i in outside:
-        equal = (marks == marks[i]).sum(axis=1)
-        equal[parts == parts[i]] = 0
-        if equal.max() >= least_equal:
-            found.append((ids[i], ids[equal.argmax()]))
-    return _pairs(found)
+    """For each asking document, the most similar met one of another component."""
+    import pyarrow as pa
+
+    rows, found = _Comparison(group, least_equal), []
+    for i in rows.asking if len(rows.met) else ():
+        equal = rows.equal(i)
+        if equal.max():
+            found.append((group["key"][0].as_py(), rows.ids[i], rows.ids[rows.met[equal.argmax()]], equal.max()))
+    columns = list(zip(*found)) or [()] * 4
+    return pa.table({n: pa.array(c, pa.int64()) for n, c in zip(("key", "doc_id", "near", "equal"), columns)})
+
+
+def _possible(group, least_equal: int):
+    """The rows that may have a link, by their marks."""
+    import numpy as np
+
+    rows, wanted = _FirstMeetings(group, least_equal), np.zeros(len(group), bool)
+    for i in rows.asking:
+        near = rows.near(i)
+        wanted[near] = True
+        wanted[i] = len(near) > 0
+    return group.take(np.flatnonzero(wanted))
 
 
 def _links_elsewhere(group, least_equal: int, similarity: float):
-    """Links between components, from the sets; a pair counts in the first band that it shares."""
+    """Links that join the components as all links between them would."""
     import numpy as np
+    import pyarrow as pa
+
+    rows, found, joined = _FirstMeetings(group, least_equal), [], {}
+    sets = [np.frombuffer(x.as_buffer(), "u8") for x in group["shingles"]]
+
+    def name(part):
+        while part in joined:
+            part = joined[part]
+        return part
+
+    for i in rows.asking:
+        for j in rows.near(i):
+            own, other = name(rows.parts[i]), name(rows.parts[j])
+            if own != other and alike(sets[i], sets[j], similarity):
+                joined[max(own, other)] = min(own, other)
+                found.append(sorted((rows.ids[i], rows.ids[j])))
+    columns = list(zip(*found)) or [()] * 2
+    return pa.table({n: pa.array(c, pa.int64()) for n, c in zip("ab", columns)})
+
 
-    ids, parts, marks, outside = _bucket(group)
-    band = group["band"][0].as_py()
-    bands = np.array(group["bands"].to_pylist(), "i8")[:, :band]
-    sets = [np.frombuffer(x, "u4") for x in group["shingles"].to_pylist()]
-    sizes = np.array([len(x) for x in sets])
-    found = []
-    for i in outside:
-        near = ((marks == marks[i]).sum(axis=1) >= least_equal) & (parts != parts[i]) & ~(bands == bands[i]).any(axis=1)
-        near &= ~np.isin(np.arange(len(ids)), outside) | (parts < parts[i])
-        at = np.flatnonzero(near)
-        if len(at):
-            inside = np.isin(np.concatenate([sets[j] for j in at]), sets[i])
-            both = np.add.reduceat(inside, np.concatenate([[0], np.cumsum(sizes[at])[:-1]]), dtype="i8")
-            found += [(ids[i], ids[j]) for j in at[both >= (similarity - 1e-9) * (sizes[i] + sizes[at] - both)]]
-    return _pairs(found)
-
-
-def _short_sets(texts: DataFrame, words: int) -> DataFrame:
-    """``doc_id, shingles`` with 32 bits of each shingle: enough to choose links that are confirmed later."""
+def _sets(texts: DataFrame, words: int) -> DataFrame:
+    """``doc_id, shingles`` with the shingle set of each text."""
     def run(batches):
         import pyarrow as pa
 
         for batch in batches:
-            sets = [shingle_set(t.as_py(), words).astype("u4").tobytes() for t in batch["text"]]
+            sets = [shingle_set(t.as_py(), words).tobytes() for t in batch["text"]]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sets, pa.binary())], names=["doc_id", "shingles"])
 
     return texts.select("doc_id", "text").mapInArrow(run, "doc_id long, shingles binary")
@@ -297,16 +372,18 @@ def near_copy_groups(docs: DataFrame, words: int = WORDS, similarity: float = SI
     entries = entries.drop("head")
     # Three and a half standard deviations below the similarity, in bins.
     least_equal = int(BINS * (similarity - 3.5 * (similarity * (1 - similarity) / BINS) ** 0.5))
-    marks = classes.select("doc_id", "marks")
-    rest = _open_buckets(entries, components(links)).join(marks, "doc_id")
-    links = links.unionByName(linked(rest.groupBy("key").applyInArrow(
-        lambda group: _nearest_elsewhere(group, least_equal), "a long, b long").distinct()))
-
-    rest = checkpointed(_open_buckets(entries, components(links)), "open-buckets")
-    sets = _short_sets(texts.join(rest.select("doc_id").distinct(), "doc_id"), words)
-    rest = rest.join(classes.select("doc_id", "marks", "bands"), "doc_id").join(sets, "doc_id")
-    links = links.unionByName(linked(rest.groupBy("key").applyInArrow(
-        lambda group: _links_elsewhere(group, least_equal, similarity), "a long, b long").distinct()))
+    rest = _open_buckets(entries, components(links)).join(classes.select("doc_id", "n_shingles", "marks"), "doc_id")
+    nearest = _block_pairs(checkpointed(rest, "open-buckets")).groupBy("key", "block", "asked").applyInArrow(
+        lambda group: _nearest_elsewhere(group, least_equal), "key long, doc_id long, near long, equal long")
+    nearest = nearest.groupBy("key", "doc_id").agg(F.max_by("near", F.struct("equal", -F.col("near"))).alias("near"))
+    links = links.unionByName(linked(nearest.select(F.least("doc_id", "near").alias("a"), F.greatest("doc_id", "near").alias("b")).distinct()))
+
+    rest = _open_buckets(entries, components(links)).join(classes.select("doc_id", "n_shingles", "marks", "bands"), "doc_id")
+    rest = _block_pairs(checkpointed(rest, "open-buckets"))
+    rest = checkpointed(rest.groupBy("key", "block", "asked").applyInArrow(lambda group: _possible(group, least_equal), rest.schema), "possible")
+    sets = _sets(texts.join(rest.select("doc_id").distinct(), "doc_id"), words)
+    links = links.unionByName(checkpointed(rest.join(sets, "doc_id").groupBy("key", "block", "asked").applyInArrow(
+        lambda group: _links_elsewhere(group, least_equal, similarity), "a long, b long"), "links"))
     parts = components(links)
 
     named = classes.join(parts, "doc_id", "left").select(*digest, F.coalesce("component", "doc_id").alias("component_id"))

@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -87,7 +88,9 @@ def test_nearest_vectors_equal_brute_force(spark):
         assert [found[q][k] for k in range(1, 8)] == [(i, -s) for s, i in sorted(scores)[:7]]
 
 
-def test_near_copies_equal_exact_links(spark):
+@pytest.mark.parametrize("block", [near_copies.BLOCK_ROWS, 3])
+def test_near_copies_equal_exact_links(spark, monkeypatch, block):
+    monkeypatch.setattr(near_copies, "BLOCK_ROWS", block)
     draw = random.Random(6)
     rows = [None, "", " \n", "one", "ONE", "one two"]
     for _ in range(12):
@@ -112,6 +115,19 @@ def test_near_copies_equal_exact_links(spark):
     assert [found[i]["n_shingles"] for i in range(len(rows))] == [len(s) for s in sets]
 
 
+def test_large_buckets_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "BLOCK_ROWS", 50)
+    # One bucket: a component of 900 documents, and 100 documents of their own.
+    rows = spark.range(1000).selectExpr("7L as key", "id as doc_id", "if(id < 900, 0, id) as component", "10L as n_shingles")
+    dealt = near_copies._block_pairs(rows).collect()
+    sizes, met = Counter((r["block"], r["asked"]) for r in dealt), {}
+    for r in dealt:
+        met.setdefault((r["block"], r["asked"]), ([], []))[r["asking"]].append(r["doc_id"])
+    assert max(sizes.values()) < 200
+    pairs = Counter((a, b) for others, asking in met.values() for a in asking for b in others)
+    assert pairs == Counter((a, b) for a in range(900, 1000) for b in range(1000))
+
+
 @pytest.mark.parametrize("folder", ["sf0.1"])
 def test_classifiers_on_documents_that_they_did_not_learn_from(spark, sf001, folder):
     data = sf001.replace("sf0.01", folder)
