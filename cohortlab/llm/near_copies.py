@@ -19,6 +19,8 @@ never all its pairs, and each holds for the full texts.
 
 from __future__ import annotations
 
+from math import comb
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +40,15 @@ def band_rows(similarity: float, bins: int = BINS, missed: float = MISSED) -> in
     return max([r for r in range(1, 17) if (1 - similarity**r) ** (bins // r) <= missed], default=1)
 
 
+def least_equal_bins(similarity: float, bins: int = BINS, missed: float = MISSED / 10) -> int:
+    """Most equal bins that all but ``missed`` of the pairs at ``similarity`` reach."""
+    below, k = (1 - similarity) ** bins, 0
+    while below <= missed and k < bins:
+        k += 1
+        below += comb(bins, k) * similarity**k * (1 - similarity) ** (bins - k)
+    return k
+
+
 def _mix(x):
     """Scramble unsigned 64-bit numbers, one to one."""
     import numpy as np
@@ -370,8 +381,7 @@ def near_copy_groups(docs: DataFrame, words: int = WORDS, similarity: float = SI
     best = met.groupBy("doc_id").agg(F.max_by("head", F.struct("count", -F.col("head"))).alias("near"), F.min("head").alias("first"))
     links = linked(best.select(F.explode(F.array_distinct(F.array("near", "first"))).alias("a"), F.col("doc_id").alias("b")))
     entries = entries.drop("head")
-    # Three and a half standard deviations below the similarity, in bins.
-    least_equal = int(BINS * (similarity - 3.5 * (similarity * (1 - similarity) / BINS) ** 0.5))
+    least_equal = least_equal_bins(similarity)
     rest = _open_buckets(entries, components(links)).join(classes.select("doc_id", "n_shingles", "marks"), "doc_id")
     nearest = _block_pairs(checkpointed(rest, "open-buckets")).groupBy("key", "block", "asked").applyInArrow(
         lambda group: _nearest_elsewhere(group, least_equal), "key long, doc_id long, near long, equal long")

@@ -1,3 +1,4 @@
+import math
 import random
 import re
 from collections import Counter
@@ -115,6 +116,13 @@ def test_near_copies_equal_exact_links(spark, monkeypatch, block):
     assert [found[i]["n_shingles"] for i in range(len(rows))] == [len(s) for s in sets]
 
 
+@pytest.mark.parametrize("similarity", [0.5, 0.8, 0.85])
+def test_few_pairs_at_the_similarity_have_too_few_equal_bins(similarity):
+    least, n = near_copies.least_equal_bins(similarity), near_copies.BINS
+    below = lambda k: sum(math.comb(n, i) * similarity**i * (1 - similarity) ** (n - i) for i in range(k))
+    assert below(least) <= near_copies.MISSED / 10 < below(least + 1)
+
+
 def test_large_buckets_are_compared_in_blocks(spark, monkeypatch):
     monkeypatch.setattr(near_copies, "BLOCK_ROWS", 50)
     # One bucket: a component of 900 documents, and 100 documents of their own.
