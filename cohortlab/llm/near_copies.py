@@ -32,6 +32,7 @@ MISSED = 1e-5  # most of the pairs at the similarity that may share no band
 BLOCK_ROWS, BLOCK_SHINGLES = 1024, 2_000_000  # of a bucket, about so many are compared at once
 _UPPER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
 _TEXT_BLOCK = 1 << 18
+_BASE = 0x9E3779B97F4A7C15
 _TABLES: dict = {}
 
 
@@ -64,22 +65,24 @@ def _word_hashes(data: bytes):
 
     if not _TABLES:
         n = np.arange(_TEXT_BLOCK + 1, dtype="u8")
-        base = 0x9E3779B97F4A7C15 | 1
         powers = np.ones(len(n), "u8")
-        powers[1:] = base
+        powers[1:] = _BASE
         inverse = np.ones(len(n), "u8")
-        inverse[1:] = pow(base, -1, 1 << 64)
+        inverse[1:] = pow(_BASE, -1, 1 << 64)
         space = np.zeros(256, bool)
         space[[9, 10, 11, 12, 13, 32]] = True
         _TABLES.update(power=np.multiply.accumulate(powers), inverse=np.multiply.accumulate(inverse),
                        letter=_mix(np.arange(1, 257, dtype="u8")), space=space)
     found, at = [], 0
+    begun, letters = 0, 0  # sum and length of a word that a block didn't finish
     while at < len(data):
         part = data[at:at + _TEXT_BLOCK]
         if at + len(part) < len(data):
-            # Stop at the last white space; a single longer word is cut at the block.
+            # Stop at the last white space; a word longer than the block goes on in the next one.
             stop = max(part.rfind(c) for c in (b" ", b"\n", b"\t", b"\r", b"\x0b", b"\x0c")) + 1
             part = part[:stop] if stop else part
+        else:
+            stop = len(part)
         at += len(part)
         codes = np.frombuffer(part, "u1")
         gap = np.ones(len(codes) + 2, bool)
@@ -88,7 +91,17 @@ def _word_hashes(data: bytes):
         start, end = edges[::2], edges[1::2]
         sums = np.zeros(len(codes) + 1, "u8")
         np.cumsum(_TABLES["letter"][codes] * _TABLES["power"][:len(codes)], out=sums[1:])
-        found.append(_mix((sums[end] - sums[start]) * _TABLES["inverse"][start] + (end - start).astype("u8")))
+        own, length = (sums[end] - sums[start]) * _TABLES["inverse"][start], (end - start).astype("u8")
+        if letters:
+            if not len(start) or start[0]:
+                own, length = np.append(np.zeros(1, "u8"), own), np.append(np.zeros(1, "u8"), length)
+            own[0] = (begun + int(own[0]) * pow(_BASE, letters, 1 << 64)) % (1 << 64)
+            length[0] += np.uint64(letters)
+            begun, letters = 0, 0
+        if not stop:
+            begun, letters = int(own[0]), int(length[0])
+            continue
+        found.append(_mix(own + length))
     return np.concatenate(found) if found else np.zeros(0, "u8")
 
 

@@ -116,6 +116,17 @@ def test_near_copies_equal_exact_links(spark, monkeypatch, block):
     assert [found[i]["n_shingles"] for i in range(len(rows))] == [len(s) for s in sets]
 
 
+def test_words_longer_than_a_block_stay_whole():
+    block = near_copies._TEXT_BLOCK
+    for n in (block - 1, block, block + 1, 3 * block, 3 * block + 5):
+        word = bytes(97 + i * i % 23 for i in range(n))
+        alone = near_copies.shingle_set(word, 1)
+        assert len(alone) == 1 and len(near_copies.shingle_set(word, 3)) == 1
+        for before, after in ((b"a ", b""), (b"", b" a"), (b"a " * 1000, b"\na"), (b" a", b" a")):
+            expected = {*near_copies.shingle_set(b"a", 1)} | ({*alone} if before != b" a" else {*near_copies.shingle_set(b"a" + word, 1)})
+            assert {*near_copies.shingle_set(before + word + after, 1)} == expected
+
+
 @pytest.mark.parametrize("similarity", [0.5, 0.8, 0.85])
 def test_few_pairs_at_the_similarity_have_too_few_equal_bins(similarity):
     least, n = near_copies.least_equal_bins(similarity), near_copies.BINS
