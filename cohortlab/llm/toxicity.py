@@ -3,8 +3,11 @@
 Two zstandard dictionaries hold the same ordinary words; one of them also
 holds the words that are typical of toxic text.  The windows are single words
 in a fixed frame, so a window that the second dictionary makes much shorter
-repeats toxic wording, in whole or by its stem.  A text's largest saving is
-turned into a probability by steps fitted to labelled texts.
+repeats toxic wording, in whole or by its stem.  Where ordinary words share
+their letters, single toxic words save little, but toxic texts hold more words
+with typical beginnings.  So a text's largest saving and its share of such words
+are each turned into a probability by steps fitted to labelled texts, and the
+greater one counts.
 """
 
 from __future__ import annotations
@@ -24,11 +27,35 @@ ORDINARY_WORDS = 6_000  # of the most frequent, and again of those that resemble
 # A typical word stands in this share of toxic texts and is so many times rarer elsewhere.
 TYPICAL_SHARE, TYPICAL_RATIO = 0.02, 8
 THRESHOLD = 0.3
+STEMS = range(5, 9)  # letters of the beginnings that may be typical
 _MOST_WORDS = 300_000
 _WORDS = re.compile(r"[^\W\d_]+")
 _FRAME = " = the carrier of every window ="
 
 
+def _parts(word: str) -> list[str]:
+    """A word, closed by a space, and its beginnings."""
+    return [f"{word} ", *[word[:k] for k in STEMS if k < len(word)]]
+
+
+def _typical_parts(toxic: list[str], ordinary: list[str]) -> set[str]:
+    """Words and beginnings that are typical of toxic texts, in any language."""
+    n, m = max(1, len(toxic)), max(1, len(ordinary))
+    least = max(2, TYPICAL_SHARE * n)
+    texts = Counter(p for text in toxic for p in {p for w in set(_WORDS.findall(text.lower())) for p in _parts(w)})
+    often = {p for p, c in texts.items() if c >= least}
+
+    def contexts(texts):
+        seen = set()
+        for text in texts:
+            words = ["", *_WORDS.findall(text.lower()), ""]
+            seen.update((a, p, c) for a, b, c in zip(words, words[1:], words[2:]) for p in _parts(b) if p in often)
+        return Counter(p for _, p, _ in seen)
+
+    found, elsewhere = contexts(toxic), contexts(ordinary)
+    return {p for p, c in found.items() if c >= least and c / n > TYPICAL_RATIO * (elsewhere[p] + 0.5) / m}
+
+
 def _contexts(texts: list[str]) -> Counter:
     """How many different pairs of neighbours each word has, so that copies of a text count once."""
     seen = set()
@@ -39,36 +66,39 @@ def _contexts(texts: list[str]) -> Counter:
 
 
 class WordWindows:
-    """Bytes saved on a text's windows by the toxic dictionary."""
+    """Bytes saved on a text's windows by the toxic dictionary, and the windows with typical parts."""
 
-    def __init__(self, ordinary: str, toxic: str):
+    def __init__(self, ordinary: str, toxic: str, parts: list[str]):
         # Two bytes a letter make the match of a short word worth its cost.
         self.plain = compressor(f"{ordinary}{_FRAME}".encode("utf-16-le"), "BTOPT")
         self.toxic = compressor(f"{ordinary} {toxic}{_FRAME}".encode("utf-16-le"), "BTOPT")
-        self.known: dict[str, int] = {}
+        self.parts = set(parts)
+        self.known: dict[str, tuple[int, bool]] = {}
 
     def _saving(self, word: str) -> int:
         window = f"{_FRAME} {word} ".encode("utf-16-le", "surrogatepass")
         return len(self.plain.compress(window)) - len(self.toxic.compress(window))
 
-    def largest(self, text: str | None) -> int:
-        """The largest saving of any word; 0 for texts without words."""
+    def measure(self, text: str | None) -> tuple[int, int]:
+        """The largest saving of any word, and typical words in 10,000; zeros for texts without words."""
         if len(self.known) > _MOST_WORDS:
             self.known.clear()
-        known, most = self.known, 0
-        for word in set(_WORDS.findall(text.lower())) if text else ():
-            saved = known.get(word)
-            if saved is None:
-                saved = known[word] = self._saving(word)
-            if saved > most:
-                most = saved
-        return most
+        known, most, typical = self.known, 0, 0
+        words = set(_WORDS.findall(text.lower())) if text else ()
+        for word in words:
+            found = known.get(word)
+            if found is None:
+                found = known[word] = self._saving(word), not self.parts.isdisjoint(_parts(word))
+            most = max(most, found[0])
+            typical += found[1]
+        # A single word tells little in a short text.
+        return most, 10_000 * typical // (len(words) + 20)
 
 
 def _steps(cases: list[tuple[int, float, float]]) -> list[tuple[int, float]]:
-    """Rising steps ``(least saving, probability)`` from ``(saving, toxic weight, weight)``.
+    """Rising steps ``(least value, probability)`` from ``(value, toxic weight, weight)``.
 
-    Neighbouring savings are pooled until their toxic shares rise.
+    Neighbouring values are pooled until their toxic shares rise.
     """
     pools: list[list[float]] = []
     for saving, toxic, weight in sorted(cases):
@@ -100,14 +130,15 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> dict:
     near = set(related)
     common = [w for w in by_use if w not in near][:ORDINARY_WORDS]
     model = {"ordinary": " ".join([*common[::-1], *related[::-1]]),
-             "toxic": " ".join(sorted(typical, key=lambda w: (often[w], w))), "steps": [(0, 0.0)]}
-    if typical:
-        windows, cases = WordWindows(model["ordinary"], model["toxic"]), Counter()
+             "toxic": " ".join(sorted(typical, key=lambda w: (often[w], w))),
+             "parts": sorted(_typical_parts(toxic[::2], ordinary[::2])), "steps": [[(0, 0.0)], [(0, 0.0)]]}
+    if typical or model["parts"]:
+        windows, cases = WordWindows(model["ordinary"], model["toxic"], model["parts"]), (Counter(), Counter())
         for label, own in ((0, ordinary[1::2]), (1, toxic[1::2])):
             for text in own:
-                cases[windows.largest(text), label] += sizes[label] / len(own) / sum(sizes.values()) * 1000
-        savings = {s for s, _ in cases}
-        model["steps"] = _steps([(s, cases[s, 1], cases[s, 0] + cases[s, 1]) for s in savings]) or [(0, 0.0)]
+                for value, seen in zip(windows.measure(text), cases):
+                    seen[value, label] += sizes[label] / len(own) / sum(sizes.values()) * 1000
+        model["steps"] = [_steps([(v, seen[v, 1], seen[v, 0] + seen[v, 1]) for v in {v for v, _ in seen}]) or [(0, 0.0)] for seen in cases]
     return model
 
 
@@ -119,17 +150,17 @@ def score_toxicity(docs: DataFrame, model: dict) -> DataFrame:
     """
     ship_package(docs.sparkSession)
     docs = docs.drop("toxicity")
-    steps = sorted(model["steps"])
+    steps = [sorted(own) for own in model["steps"]]
 
     def score(batches):
         import pyarrow as pa
 
-        windows = WordWindows(model["ordinary"], model["toxic"]) if model["toxic"] else None
+        windows = WordWindows(model["ordinary"], model["toxic"], model["parts"]) if model["toxic"] or model["parts"] else None
         for batch in batches:
             found = []
             for text in batch["text"]:
-                saving = windows.largest(text.as_py()) if windows else 0
-                found.append(max([p for s, p in steps if s <= saving], default=steps[0][1]))
+                values = windows.measure(text.as_py()) if windows else (0, 0)
+                found.append(max(max([p for least, p in own if least <= value], default=own[0][1]) for value, own in zip(values, steps)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.float64())], names=[*batch.schema.names, "toxicity"])
         pa.default_memory_pool().release_unused()
 

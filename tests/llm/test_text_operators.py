@@ -154,9 +154,11 @@ def test_classifiers_on_documents_that_they_did_not_learn_from(spark, sf001, fol
     named = language.document_languages(spark, data).where("held_out").join(docs, "doc_id")
     assert named.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("double"))).first()[0] > 0.97
     labels = spark.read.parquet(f"{data}/labels.parquet")
-    rows = toxicity.document_toxicity(spark, data).where("held_out").join(labels, "doc_id").groupBy("toxic", "predicted").count().collect()
-    n = {(r["toxic"], r["predicted"]): r["count"] for r in rows}
-    assert n.get((0, 1), 0) < 0.03 * n[0, 0] and n[1, 1] > 0.4 * (n[1, 1] + n[1, 0])
+    rows = (toxicity.document_toxicity(spark, data).where("held_out").join(labels, "doc_id").join(docs, "doc_id")
+            .groupBy("lang", "toxic", "predicted").count().collect())
+    n = Counter({(r["lang"], r["toxic"], r["predicted"]): r["count"] for r in rows})
+    for lang in {r["lang"] for r in rows}:
+        assert n[lang, 0, 1] < 0.03 * n[lang, 0, 0] and n[lang, 1, 1] > 0.8 * (n[lang, 1, 1] + n[lang, 1, 0])
 
 
 def test_classifiers_on_empty_and_odd_texts(spark):
