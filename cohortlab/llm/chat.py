@@ -37,14 +37,21 @@ def text_part(text: Column) -> Column:
 def flatten_parts(parts: Column) -> Column:
     """``body`` and ``attachments`` of a content list.
 
-    Text parts are escaped and joined without anything between.  Other parts
-    become ``<|type|>`` and an attachment ``type, ref, tokens`` in the same
-    order.  Null lists, parts and texts add nothing.
+    Neighbouring text parts are joined and then escaped, so that no control string
+    can be put together from several.  Other parts become ``<|type|>`` and an
+    attachment ``type, ref, tokens`` in the same order.  Null lists, parts and
+    texts add nothing.
     """
     parts = F.filter(F.coalesce(parts, F.array().cast(f"array<{PART}>")), lambda p: p.isNotNull())
     is_text = lambda p: F.coalesce(p["type"], F.lit("text")) == "text"
-    body = F.transform(parts, lambda p: F.when(is_text(p), escape(F.coalesce(p["text"], F.lit(""))))
-                       .otherwise(F.concat(F.lit("<|"), F.regexp_replace(p["type"], r"[^A-Za-z0-9_]", "_"), F.lit("|>"))))
+    texts = F.transform(parts, lambda p: F.when(is_text(p), F.coalesce(p["text"], F.lit(""))).otherwise(""))
+    marks = F.transform(F.filter(parts, lambda p: ~is_text(p)), lambda p: F.concat(
+        F.lit("<|"), F.regexp_replace(p["type"], r"[^A-Za-z0-9_]", "_"), F.lit("|>")))
+    # Places of the other parts; the texts between two of them are one run.
+    at = F.filter(F.transform(parts, lambda p, i: F.when(~is_text(p), i + 1)), lambda i: i.isNotNull())
+    starts, ends = F.concat(F.array(F.lit(0)), at), F.concat(at, F.array(F.size(parts) + 1))
+    runs = F.zip_with(starts, ends, lambda start, end: escape(F.array_join(F.slice(texts, start + 1, end - start - 1), "")))
+    body = F.zip_with(runs, marks, lambda run, mark: F.concat(run, F.coalesce(mark, F.lit(""))))
     attached = F.transform(F.filter(parts, lambda p: ~is_text(p)), lambda p: F.struct(
         p["type"].alias("type"), p["ref"].alias("ref"), F.coalesce(p["tokens"], F.lit(0)).alias("tokens")))
     return F.struct(F.array_join(body, "").alias("body"), attached.alias("attachments"))

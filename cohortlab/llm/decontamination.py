@@ -8,11 +8,13 @@ with that suffix, and comparing the words confirms the occurrence.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.llm.spans import join_spans
-from cohortlab.session import ship_package
+from cohortlab.session import checkpointed, ship_package
 
 WINDOW_WORDS = 10
 # Windows searched for in one pass over the documents; a longer list takes more passes.
@@ -81,7 +83,9 @@ def item_windows(benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 
 
 def _search(docs: DataFrame, block: dict[bytes, set]) -> DataFrame:
+    """``docs`` with ``n_words, hits, items`` in place of ``_text``."""
     shared = docs.sparkSession.sparkContext.broadcast(block)
+    kept = [c for c in docs.columns if c != "_text"]
 
     def find(batches):
         import pyarrow as pa
@@ -93,7 +97,7 @@ def _search(docs: DataFrame, block: dict[bytes, set]) -> DataFrame:
         searches = [WordSearch(g) for _, g in sorted(groups.items())]
         for batch in batches:
             counts, spans, found = [], [], []
-            for text in batch["text"]:
+            for text in batch["_text"]:
                 words, hits, items = words_of(text.as_py()), [], set()
                 for s in searches:
                     for start, own in s.find(words):
@@ -109,45 +113,50 @@ def _search(docs: DataFrame, block: dict[bytes, set]) -> DataFrame:
                 spans.append([{"start": a, "end": b} for a, b in merged])
                 found.append(sorted(items))
             span = pa.struct([("start", pa.int64()), ("end", pa.int64())])
-            yield pa.RecordBatch.from_pydict({"doc_id": batch["doc_id"], "n_words": pa.array(counts, pa.int64()),
-                                              "hits": pa.array(spans, pa.list_(span)), "items": pa.array(found, pa.list_(pa.string()))})
+            yield pa.RecordBatch.from_pydict({c: batch[c] for c in kept} | {
+                "n_words": pa.array(counts, pa.int64()), "hits": pa.array(spans, pa.list_(span)), "items": pa.array(found, pa.list_(pa.string()))})
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
-        find, f"doc_id {kind}, n_words long, hits array<struct<start:long,end:long>>, items array<string>")
+    fields = "".join(f"`{c}` {docs.schema[c].dataType.simpleString()}, " for c in kept)
+    return docs.mapInArrow(find, f"{fields}n_words long, hits array<struct<start:long,end:long>>, items array<string>")
 
 
 def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS,
-                  block_windows: int = BLOCK_WINDOWS) -> DataFrame:
+                  block_windows: int = BLOCK_WINDOWS, keep: list[str] | tuple = ("doc_id",)) -> DataFrame:
     """Where benchmark windows occur in each document.
 
-    Returns ``doc_id, n_words, hits, items``: ``hits`` are the joined word
-    ranges (end exclusive) inside occurrences, ``items`` the ids, as sorted
-    strings, of the items that occur.  Null and empty texts have no words; an
-    empty benchmark or one of nulls hits nothing.  ``doc_id`` must be unique.
+    Returns the columns ``keep`` of ``docs`` with ``n_words, hits, items``: ``hits``
+    are the joined word ranges (end exclusive) inside occurrences, ``items`` the
+    ids, as sorted strings, of the items that occur.  Columns of these names can't be
+    kept.  Null and empty texts have no words; an empty benchmark or one of nulls
+    hits nothing.  Every row gives one row, also if ids repeat or are null.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    passes, block = [], {}
+    searched = docs.select(*keep, F.col("text").cast("binary").alias("_text"))
     # A block is what one broadcast holds; the driver never has more than one.
     windows = item_windows(benchmark, window).where("item_id is not null").groupBy("words").agg(
         F.collect_set(F.col("item_id").cast("string")).alias("items"))
+    windows = checkpointed(windows, "benchmark-windows")
+    several = windows.count() > block_windows
+    if several:
+        # Rows are numbered and written once, so that all passes tell them apart alike.
+        staged = checkpointed(searched.withColumn("_row", F.monotonically_increasing_id()), "searched-texts")
+        searched = staged.select("_row", "_text")
+    passes, block = [], {}
     for row in windows.toLocalIterator():
         block[bytes(row["words"])] = set(row["items"])
         if len(block) == block_windows:
-            passes.append(_search(docs, block))
+            passes.append(_search(searched, block))
             block = {}
     if block or not passes:
-        passes.append(_search(docs, block))
-    if len(passes) == 1:
+        passes.append(_search(searched, block))
+    if not several:
         return passes[0]
-    every = passes[0]
-    for more in passes[1:]:
-        every = every.unionByName(more)
-    return every.groupBy("doc_id").agg(
+    found = reduce(DataFrame.unionByName, passes).groupBy("_row").agg(
         F.max("n_words").alias("n_words"),
         join_spans(F.array_sort(F.flatten(F.collect_list("hits")))).alias("hits"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+    return staged.drop("_text").join(found, "_row").drop("_row")
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
