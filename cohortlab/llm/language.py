@@ -28,17 +28,12 @@ def learn_languages(docs: DataFrame) -> dict[str, bytes]:
     """One raw-content dictionary for each non-null ``lang`` of ``docs``.
 
     Each is made of up to ``TEXTS_PER_LANGUAGE`` documents drawn by their id,
-    with ``CHARS_PER_TEXT`` characters of each: its size doesn't depend on
-    the corpus.
+    with ``CHARS_PER_TEXT`` characters from anywhere in each: its size doesn't
+    depend on the corpus.
     """
     labels = docs.where("text is not null").select("doc_id", F.col("lang").alias("label"))
-    texts, _ = labelled_sample(docs, labels, TEXTS_PER_LANGUAGE, 2 * CHARS_PER_TEXT)
-    found = {}
-    for lang, own in sorted(texts.items()):
-        # The middle of the drawn part passes over titles and headers.
-        parts = [_letters(t[max(0, (len(t) - CHARS_PER_TEXT) // 2):][:CHARS_PER_TEXT]) for t in own]
-        found[lang] = b"".join(parts)
-    return found
+    texts, _ = labelled_sample(docs, labels, TEXTS_PER_LANGUAGE, CHARS_PER_TEXT)
+    return {lang: b"".join(map(_letters, own)) for lang, own in sorted(texts.items())}
 
 
 def identify_language(docs: DataFrame, languages: dict[str, bytes]) -> DataFrame:

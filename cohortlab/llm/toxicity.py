@@ -27,7 +27,9 @@ ORDINARY_WORDS = 6_000  # of the most frequent, and again of those that resemble
 # A typical word stands in this share of toxic texts and is so many times rarer elsewhere.
 TYPICAL_SHARE, TYPICAL_RATIO = 0.02, 8
 THRESHOLD = 0.3
-STEMS = range(5, 9)  # letters of the beginnings that may be typical
+# Letters of the beginnings that may be typical; shorter ones find fewer toxic texts
+# when one half of the labelled texts is judged by the other.
+STEMS = range(5, 9)
 _MOST_WORDS = 300_000
 _WORDS = re.compile(r"[^\W\d_]+")
 _FRAME = " = the carrier of every window ="
@@ -115,7 +117,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> dict:
 
     The fit uses a sample of at most about ``TOXIC_TEXTS`` and
     ``ORDINARY_TEXTS`` labelled documents.  The words come from one half of
-    it and the steps from the other.  Without toxic labels every text scores 0.
+    it and the steps from the other, both from whole texts.  Without toxic labels
+    every text scores 0.
     """
     texts, sizes = labelled_sample(docs, labels.select("doc_id", F.col("toxic").cast("int").alias("label")).where("label in (0, 1)"),
                                    {0: ORDINARY_TEXTS, 1: TOXIC_TEXTS})
