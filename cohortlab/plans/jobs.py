@@ -48,6 +48,20 @@ def run_patient_events_ingest(spark: SparkSession, input_dir: str, output_dir: s
     return _write(curated, output_dir, "curated_events")
 
 
+def run_csv_source_import(spark: SparkSession, input_dir: str, output_dir: str, header: bool = True) -> DataFrame:
+    """Import ``patient_events.csv``, ``mortality.csv`` and ``feature_map.csv``, each a file or a folder of files.
+
+    Writes each as a typed ``<name>.parquet`` table, so that the output folder is
+    an input folder for the other jobs, and its misfit lines to ``<name>_misfits``.
+    Returns the events.
+    """
+    for name, schema in io.CSV_TABLES.items():
+        rows = io.read_csv(spark, _out(input_dir, f"{name}.csv"), schema, header)
+        _write(rows.where("misfit is null").drop("misfit"), output_dir, f"{name}.parquet")
+        _write(rows.where("misfit is not null").select("misfit"), output_dir, f"{name}_misfits")
+    return spark.read.schema(io.CSV_TABLES["patient_events"]).parquet(tables.table_path(output_dir, "patient_events"))
+
+
 def run_death_records_ingest(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     return _write(mortality.death_records(spark, input_dir), output_dir, "outcomes")
 

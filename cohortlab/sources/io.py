@@ -28,21 +28,60 @@ VOCABULARY_FILE = T.StructType([
 SVMLIGHT_LAYOUTS = ("label", "id label", "id")
 
 
+# Quotes are doubled inside quoted fields, which may hold line breaks; a backslash is a letter like any other.
+CSV_DIALECT = {"quote": '"', "escape": '"', "encoding": "UTF-8", "lineSep": "\n",
+               "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+CSV_TABLES = {"patient_events": schemas.EVENTS_FILE, "mortality": OUTCOMES_FILE, "feature_map": VOCABULARY_FILE}
+
+
+def read_csv(spark: SparkSession, path: str, schema: T.StructType, header: bool = True, sep: str = ",") -> DataFrame:
+    """The columns of ``schema``, by position, and ``misfit``: null, or the line if it doesn't fit.
+
+    A line fits if it has as many fields as the schema and each is empty or text of
+    its type (dates as yyyy-MM-dd).  Empty fields and NaN are null.  Since a field may
+    go over several lines, one task reads a whole file: deliver large tables as many files.
+    """
+    text = T.StructType([*[T.StructField(f.name, T.StringType()) for f in schema], T.StructField("misfit", T.StringType())])
+    rows = (spark.read.schema(text).options(**CSV_DIALECT).option("multiLine", True).option("header", header).option("sep", sep)
+            .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", "misfit").csv(path))
+    typed, wrong = {}, F.lit(False)
+    for f in schema:
+        given = F.col(f.name)
+        if isinstance(f.dataType, T.DateType):
+            value = F.when(given.rlike(r"^\d{4}-\d\d-\d\d$"), given.try_cast("date"))
+        else:
+            value = given.try_cast(f.dataType)
+        wrong = wrong | (given.isNotNull() & value.isNull())
+        if isinstance(f.dataType, T.DoubleType):
+            value = F.when(~F.isnan(value), value)
+        typed[f.name] = value.alias(f.name)
+    line = F.to_csv(F.struct(*[F.col(f.name) for f in schema]), {"sep": sep, "escape": '"'})
+    return rows.select(*typed.values(), F.coalesce("misfit", F.when(wrong, line)).alias("misfit"))
+
+
+def _fitting(rows: DataFrame) -> DataFrame:
+    return rows.where(F.col("misfit").isNull()).drop("misfit")
+
+
 def read_events(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
-    """Typed scan of the five-column event CSV (dates as yyyy-MM-dd)."""
-    return (spark.read.schema(schemas.EVENTS_FILE).option("header", header)
-            .option("dateFormat", "yyyy-MM-dd").option("mode", "PERMISSIVE").csv(path))
+    """Typed rows of the five-column event CSV, without lines that don't fit."""
+    return _fitting(read_csv(spark, path, schemas.EVENTS_FILE, header))
 
 
 def read_outcomes(spark: SparkSession, path: str, header: bool = False) -> DataFrame:
-    """Typed scan of the death-record CSV: patient_id, death_date, label."""
-    return (spark.read.schema(OUTCOMES_FILE).option("header", header)
-            .option("dateFormat", "yyyy-MM-dd").csv(path))
+    """Typed rows of the death-record CSV: patient_id, death_date, label."""
+    return _fitting(read_csv(spark, path, OUTCOMES_FILE, header))
 
 
 def read_vocabulary(spark: SparkSession, path: str, sep: str = ",", header: bool = True) -> DataFrame:
     """A supplied index-to-code map: idx, event_id."""
-    return spark.read.schema(VOCABULARY_FILE).option("header", header).option("sep", sep).csv(path)
+    return _fitting(read_csv(spark, path, VOCABULARY_FILE, header, sep))
+
+
+def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
+    """Replace ``path`` with the frame's rows as CSV that ``read_csv`` reads back; null is an empty field."""
+    (df.write.mode("overwrite").options(**CSV_DIALECT).option("header", header).option("quoteAll", True)
+     .option("dateFormat", "yyyy-MM-dd").option("nullValue", "").option("emptyValue", "").csv(path))
 
 
 def register_table(spark: SparkSession, name: str, path: str, schema: T.StructType | None = None,
