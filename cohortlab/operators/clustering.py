@@ -12,8 +12,9 @@ from __future__ import annotations
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import GaussianMixture, KMeans
-from pyspark.ml.feature import PCA, StandardScaler
+from pyspark.ml.feature import PCA, ElementwiseProduct, StandardScaler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,10 +33,44 @@ def vectors(df: DataFrame, size_col: str = "n_features") -> DataFrame:
 
 def fit_projection(vecs: DataFrame, n_features: int, k: int = N_COMPONENTS) -> PipelineModel:
     """Scaler plus PCA with ``min(k, n_features)`` components.  The covariance
-    matrix is n_features squared and lives on the driver, like the model."""
+    matrix is n_features squared and lives on the driver, like the model.
+
+    A fit leaves the components' signs open; the last stage settles them by making
+    each one's largest loading positive, so that every fit to the same rows agrees.
+    """
     scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True, withStd=True)
-    pca = PCA(k=max(1, min(k, n_features)), inputCol="scaled", outputCol="projected")
-    return Pipeline(stages=[scaler, pca]).fit(vecs)
+    pca = PCA(k=max(1, min(k, n_features)), inputCol="scaled", outputCol="components")
+    fitted = Pipeline(stages=[scaler, pca]).fit(vecs).stages
+    signs = [1.0 if column[np.abs(column).argmax()] >= 0 else -1.0 for column in fitted[1].pc.toArray().T]
+    return PipelineModel([*fitted, ElementwiseProduct(scalingVec=Vectors.dense(signs), inputCol="components", outputCol="projected")])
+
+
+def projection_bundle(index: DataFrame, model: PipelineModel) -> DataFrame:
+    """What it takes to project raw features later: ``index`` with ``mean``, ``deviation`` and
+    ``loadings`` (one for each component) of every feature."""
+    scaler, pca, signs = model.stages
+    loadings = pca.pc.toArray() * signs.getScalingVec().toArray()
+    mean, deviation = scaler.mean.toArray(), scaler.std.toArray()
+    rows = [(i, float(m), float(d), row) for i, (m, d, row) in enumerate(zip(mean, deviation, loadings.tolist()))]
+    fitted = index.sparkSession.createDataFrame(rows, "feature_id int, mean double, deviation double, loadings array<double>")
+    return index.join(fitted, "feature_id")
+
+
+def project_features(features: DataFrame, bundle: DataFrame) -> DataFrame:
+    """``patient_id, component, value`` of raw ``patient_id, family, feature, value`` rows.
+
+    Absent features count as 0 and unknown ones are ignored.  Since most entries are
+    absent, a patient starts from the projection of an all-zero vector and only the
+    features at hand are added; no dense vector is made.
+    """
+    step = F.when(F.col("deviation") > 0, F.lit(1.0) / F.col("deviation")).otherwise(0.0)
+    bundle = bundle.withColumn("loadings", F.transform("loadings", lambda w: w * step))
+    k = bundle.agg(F.max(F.size("loadings"))).first()[0] or 0
+    zero = bundle.agg(*[F.coalesce(-F.sum(F.col("mean") * F.col("loadings")[j]), F.lit(0.0)) for j in range(k)]).first() if k else []
+    known = features.join(bundle.select("family", "feature", "loadings"), ["family", "feature"], "left")
+    sums = known.groupBy("patient_id").agg(*[
+        (F.coalesce(F.sum(F.col("value") * F.col("loadings")[j]), F.lit(0.0)) + F.lit(zero[j])).alias(f"c{j}") for j in range(k)])
+    return sums.select("patient_id", F.posexplode(F.array(*[F.col(f"c{j}") for j in range(k)])).alias("component", "value"))
 
 
 def standardize(vecs: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from cohortlab.operators import clustering, evaluation
 from cohortlab.operators.ordering import fixed_layout
 from cohortlab.plans import phenotyping
 from cohortlab.session import checkpointed
+from cohortlab.sources import tables
 
 
 def patient_vectors(spark: SparkSession, data_dir: str, filtered: bool = False):
@@ -42,6 +43,34 @@ def pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.long_form(projected, "projected", "component")
 
 
+def fit_projection_bundle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature index, scaler and components of ``pca_projection``, one row per feature."""
+    index, vecs = phenotyping.indexed_vectors(spark, data_dir)
+    vecs = checkpointed(clustering.vectors(vecs))
+    first = vecs.select("n_features").first()
+    if first is None:
+        raise ValueError("there are no patients to fit a projection to")
+    return clustering.projection_bundle(index, clustering.fit_projection(vecs, first[0]))
+
+
+def project_new_members(records: DataFrame, bundle: DataFrame) -> DataFrame:
+    """Project the raw records of new members with a fitted bundle.
+
+    A record counts if it has a name and, for a lab test, a finite value.  Every
+    member with such a record gets a row for each component.
+    """
+    finite = F.col("value").isNotNull() & ~F.isnan("value") & (F.abs("value") < float("inf"))
+    usable = records.where((F.trim("name") != "") & (F.col("source").isin("diagnostic", "medication") | ((F.col("source") == "lab") & finite)))
+    rows = usable.select("source", F.col("member_id").alias("patient_id"), "name", "value")
+    return clustering.project_features(phenotyping.tagged_features(rows), bundle)
+
+
+def new_patient_pca_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New members' records on the components that were fitted to the existing patients."""
+    bundle = checkpointed(fit_projection_bundle(spark, data_dir), "projection-bundle")
+    return project_new_members(tables.read_table(spark, data_dir, "new_member_records"), bundle)
+
+
 def kmeans_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     _, projected = projection(spark, data_dir)
     _, out = clustering.kmeans(fixed_layout(projected))

@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.operators import clustering as clustering_ops
 from cohortlab.operators import cohorts, evaluation, features, sampling, sgd, stats
+from cohortlab.operators.clustering import long_form
 from cohortlab.operators.ingest import ingest_events
 from cohortlab.plans import classifiers, clustering, learning, mortality, phenotyping
 from cohortlab.plans import statistics_sql as ssql
-from cohortlab.session import checkpointed, join_path
+from cohortlab.session import checkpointed, join_path, scratch_path
 from cohortlab.sources import io, tables
 
 
@@ -205,12 +205,30 @@ def run_discharge_feature_etl(spark: SparkSession, input_dir: str, output_dir: s
 def svmlight_export_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discharge samples written as 'patient_id label idx:value ...' text to the
     scratch folder and read back."""
-    from cohortlab.session import scratch_path
     path = scratch_path(spark, "svmlight")
     io.write_svmlight(mortality.discharge_samples(spark, data_dir), path, "id label")
     return io.read_svmlight(spark, path, "id label")
 
 
+def write_new_patient_features(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Write new patients' features once with their ids and once, in the same order of
+    lines, with the dummy label 1 in their place; return the first set, read back."""
+    samples = checkpointed(mortality.unlabeled_patient_features(spark, data_dir), "new-samples")
+    for name, layout in (("features_with_ids", "id"), ("features_svmlight", "label")):
+        io.write_svmlight(samples, _out(output_dir, name), layout)
+    return io.read_svmlight(spark, _out(output_dir, "features_with_ids"), "id")
+
+
+def new_patient_feature_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature files of new patients, written to the scratch folder and read back."""
+    files = write_new_patient_features(spark, data_dir, scratch_path(spark, "new-features"))
+    return files.withColumn("feature_ids", F.col("feature_ids").cast("array<bigint>"))
+
+
+def run_new_patient_feature_files(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    return write_new_patient_features(spark, input_dir, output_dir)
+
+
 def run_new_patient_predictions(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     pred = _write(classifiers.new_patient_predictions(spark, input_dir, _out(output_dir, "forest")),
                   output_dir, "predictions_table")
@@ -298,8 +316,18 @@ def run_pca_projection(spark: SparkSession, input_dir: str, output_dir: str) ->
     ``PipelineModel`` for projecting new raw vectors, and write the projection."""
     model, projected = clustering.projection(spark, input_dir)
     model.write().overwrite().save(_out(output_dir, "projection_model"))
-    return _write(clustering_ops.long_form(projected, "projected", "component"), output_dir,
-                  "projection", ["patient_id", "component"])
+    return _write(long_form(projected, "projected", "component"), output_dir, "projection", ["patient_id", "component"])
+
+
+def run_new_patient_pca_projection(spark: SparkSession, input_dir: str, output_dir: str,
+                                   bundle_dir: str | None = None) -> DataFrame:
+    """Project new members with the bundle saved at ``bundle_dir``, or fit one and save it first."""
+    if bundle_dir is None:
+        bundle = _write(clustering.fit_projection_bundle(spark, input_dir), output_dir, "projection_bundle", ["feature_id"])
+    else:
+        bundle = spark.read.parquet(bundle_dir)
+    records = tables.read_table(spark, input_dir, "new_member_records")
+    return _write(clustering.project_new_members(records, bundle), output_dir, "new_projection", ["patient_id", "component"])
 
 
 def run_phenotype_clustering_purity(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:

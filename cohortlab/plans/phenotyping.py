@@ -3,6 +3,8 @@ phenotypes, candidate-list features and per-patient feature vectors."""
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -85,28 +87,43 @@ def lab_mean_features(spark: SparkSession, data_dir: str, candidates: str | None
     return _family_features(spark, data_dir, "lab", candidates)
 
 
-def feature_tuples(spark: SparkSession, data_dir: str, filtered: bool) -> DataFrame:
+def tagged_features(records: DataFrame, candidates: DataFrame | None = None) -> DataFrame:
     """Union of the three families, each tagged so equal names stay apart."""
-    records = clinical_records_load(spark, data_dir)
-    cands = candidate_code_lists(spark, data_dir) if filtered else None
-    parts = [clinical.family_features(records, source, cands, list_name if filtered else None)
-             .withColumn("family", F.lit(source))
-             for source, list_name in FAMILIES]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, [
+        clinical.family_features(records, source, candidates, None if candidates is None else list_name)
+        .withColumn("family", F.lit(source)) for source, list_name in FAMILIES])
 
 
-def feature_vectors(spark: SparkSession, data_dir: str, filtered: bool = False) -> DataFrame:
-    """One sparse vector per patient over the (family, feature) index."""
+def feature_tuples(spark: SparkSession, data_dir: str, filtered: bool) -> DataFrame:
+    return tagged_features(clinical_records_load(spark, data_dir), candidate_code_lists(spark, data_dir) if filtered else None)
+
+
+def indexed_vectors(spark: SparkSession, data_dir: str, filtered: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The (family, feature) index and one sparse vector per patient over it."""
     # Both the index and the vectors read the tuples.
     tuples = checkpointed(feature_tuples(spark, data_dir, filtered), "feature-tuples")
     index = features.dense_index(tuples, ["family", "feature"], "feature_id")
     n = index.count()
     enc = tuples.join(index, ["family", "feature"], "inner")
     vecs = features.assemble_vectors(enc)
-    return vecs.withColumn("n_features", F.lit(n).cast("int"))
+    return index, vecs.withColumn("n_features", F.lit(n).cast("int"))
+
+
+def feature_vectors(spark: SparkSession, data_dir: str, filtered: bool = False) -> DataFrame:
+    return indexed_vectors(spark, data_dir, filtered)[1]
+
+
+def phenotype_feature_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How common each feature is among cases, controls and others, and its mean value where present.
+
+    Many patients share a feature, so rows are combined before the shuffle.
+    """
+    labels = checkpointed(t2dm_phenotype_labels(spark, data_dir), "phenotypes")
+    sizes = labels.groupBy("phenotype").agg(F.count("*").alias("_all"))
+    return (feature_tuples(spark, data_dir, filtered=False).join(labels, "patient_id")
+            .groupBy("phenotype", "family", "feature").agg(F.count("*").alias("n_patients"), F.avg("value").alias("mean_value"))
+            .join(F.broadcast(sizes), "phenotype")  # three rows
+            .select("phenotype", "family", "feature", "n_patients", (F.col("n_patients") / F.col("_all")).alias("share"), "mean_value"))
 
 
 def phenotype_feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -149,3 +149,10 @@ SELECT (SELECT sum(b) FROM best) / (SELECT count(*) FROM assigned) AS purity,
        (SELECT count(*) FROM assigned) AS n_patients,
        (SELECT count(*) FROM best) AS n_clusters
 WHERE (SELECT count(*) FROM assigned) > 0"""
+
+PHENOTYPE_FEATURE_PROFILE_SQL = _RECORDS + """
+SELECT CAST(l.phenotype AS INTEGER) AS phenotype, f.family, f.feature, count(*) AS n_patients,
+       count(*) / any_value(s.n) AS share, avg(f.value) AS mean_value
+FROM fam f JOIN labels l USING (patient_id)
+JOIN (SELECT phenotype, count(*) AS n FROM labels GROUP BY phenotype) s ON s.phenotype = l.phenotype
+GROUP BY l.phenotype, f.family, f.feature"""

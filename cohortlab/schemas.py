@@ -58,6 +58,16 @@ MEDICATION_ORDERS = T.StructType([
     T.StructField("dose", T.StringType()),
 ])
 
+# Typed already, but with names as written in the extracts.
+NEW_MEMBER_RECORDS = T.StructType([
+    T.StructField("record_id", T.LongType()),
+    T.StructField("member_id", T.StringType()),
+    T.StructField("source", T.StringType()),
+    T.StructField("record_date", T.DateType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("value", T.DoubleType()),
+])
+
 CANDIDATE_CODES = T.StructType([
     T.StructField("list_name", T.StringType()),
     T.StructField("code", T.StringType()),
@@ -79,6 +89,7 @@ TABLES = {
     "encounter_dx": ENCOUNTER_DX,
     "lab_results": LAB_RESULTS,
     "medication_orders": MEDICATION_ORDERS,
+    "new_member_records": NEW_MEMBER_RECORDS,
     "candidate_codes": CANDIDATE_CODES,
     "phenotype_criteria": PHENOTYPE_CRITERIA,
 }

@@ -23,6 +23,7 @@ CASES = [
     (q.phenotype_feature_vectors, s.PHENOTYPE_FEATURE_VECTORS_SQL),
     (q.phenotype_filtered_feature_vectors, s.PHENOTYPE_FILTERED_FEATURE_VECTORS_SQL),
     (q.cluster_purity, s.CLUSTER_PURITY_SQL),
+    (q.phenotype_feature_profile, s.PHENOTYPE_FEATURE_PROFILE_SQL),
 ]
 
 
