@@ -13,8 +13,10 @@ from __future__ import annotations
 import os
 import zlib
 from bisect import bisect_right
+from heapq import heappop, heappush
+from itertools import islice
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlab.llm.tokens import encoder
@@ -22,9 +24,11 @@ from cohortlab.session import checkpointed, ship_package
 
 CAPACITY = 1024
 END_ID = 2
-# Fillings looked at for one opening piece, and openings tried in one search.
-MOST_FILLINGS = 400
-MOST_NODES = 3_000
+# Openings tried in one search.
+MOST_NODES = 8_000
+# Runs of equal lengths in file parts that may be broadcast, so that token ids stay
+# where they are; beyond some 500 parts of every length the ids are shuffled once.
+MOST_RUNS = 500_000
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID,
@@ -68,50 +72,53 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID,
         cut, f"doc_id {doc_type}, piece int, start long, length long, ids_crc32 long" + ", ids binary" * keep_ids)
 
 
-def _fillings(room: int, lengths: list[int], counts: dict[int, int]):
-    """Undominated fillings of ``room``, as tuples of falling lengths, least waste first.
+# What a filling takes first of several with equal waste: long pieces, long ones that leave room
+# for exactly one more, or pieces of lengths that many have.  None is best for every corpus.
+PREFERENCES = (
+    lambda n, room, counts: (room == n or counts.get(room - n, 0) > 0, n),
+    lambda n, room, counts: n,
+    lambda n, room, counts: (counts[n].bit_length(), n),
+)
 
-    A single piece that fills the room exactly replaces every other filling.
-    A filling is dominated if a longer piece outside it could take the place
-    of one of its pieces.
-    """
-    if counts.get(room):
-        return [(room,)]
-    found: list[tuple[int, tuple[int, ...]]] = []
-    least = lengths[0] if lengths else room + 1
 
-    def extend(left: int, longest: int, chosen: tuple[int, ...], budget: int) -> None:
-        if len(found) >= budget:
-            return
-        if left < least:
-            found.append((left, chosen))
+def fillings(room: int, counts: dict[int, int], prefer=PREFERENCES[1]):
+    """Undominated fillings of ``room`` as tuples of lengths, least waste first.
+
+    ``counts`` holds how many pieces of each length are left.  Of equal waste those
+    with preferred pieces come first.  A filling is dominated, and left out, if a
+    longer piece outside it could take the place of one of its pieces.
+    """
+    rising = sorted(n for n, c in counts.items() if c and n <= room)
+    lengths = sorted(rising, key=lambda n: prefer(n, room, counts))
+    # Bit t of sums[i] tells whether pieces of the first i lengths can add up to t.
+    sums, bits = [1], (1 << (room + 1)) - 1
+    for n in lengths:
+        can, some, left = sums[-1], 1, min(counts[n], room // n)
+        while left:
+            some = min(some, left)
+            can |= can << (some * n) & bits
+            left -= some
+            some *= 2
+        sums.append(can)
+
+    def extend(upto: int, rest: int, chosen: tuple[int, ...]):
+        if not rest:
+            yield chosen
             return
-        grew = False
-        for i in range(bisect_right(lengths, min(left, longest)) - 1, -1, -1):
+        for i in range(upto - 1, -1, -1):
+            if not sums[i + 1] >> rest & 1:
+                return
             n = lengths[i]
-            if chosen.count(n) < counts[n]:
-                grew = True
-                extend(left - n, n, (*chosen, n), budget)
-                if counts.get(left) and left <= longest or len(found) >= budget:
-                    break  # the exact piece replaces what would follow
-        if not grew:
-            found.append((left, chosen))
-
-    # Each longest companion gets its share of the fillings that are looked at.
-    firsts = lengths[:bisect_right(lengths, room)]
-    for k, n in enumerate(reversed(firsts)):
-        rest = room - n
-        if rest and counts.get(rest, 0) > (rest == n):
-            found.append((0, tuple(sorted((n, rest), reverse=True))))
-            break
-        extend(rest, n, (n,), MOST_FILLINGS * (k + 1) // len(firsts) + 1)
-    kept = []
-    for waste, pieces in found:
-        if not any(counts[n] > pieces.count(n) for p in set(pieces) if waste
-                   for n in lengths[bisect_right(lengths, p):bisect_right(lengths, p + waste)]):
-            kept.append((waste, pieces))
-    kept.sort(key=lambda f: (f[0], [-n for n in f[1]]))
-    return list(dict.fromkeys(p for _, p in kept)) or [()]
+            for some in range(min(counts[n], rest // n), 0, -1):
+                if sums[i] >> (rest - some * n) & 1:
+                    yield from extend(i, rest - some * n, chosen + (n,) * some)
+
+    for waste in range(room + 1):
+        if sums[-1] >> (room - waste) & 1:
+            for chosen in extend(len(lengths), room - waste, ()):
+                if not waste or not any(counts[n] > chosen.count(n) for p in {0, *chosen} for n in
+                                        rising[bisect_right(rising, p):bisect_right(rising, p + waste)]):
+                    yield chosen
 
 
 def _best_fit(counts: dict[int, int], capacity: int) -> list[tuple[int, tuple[int, ...]]]:
@@ -138,10 +145,13 @@ def complete_bins(counts: dict[int, int], capacity: int = CAPACITY,
                   most_nodes: int = MOST_NODES) -> list[tuple[int, tuple[int, ...]]]:
     """Sequences for ``counts`` (length -> pieces) as ``(times, lengths)`` patterns.
 
-    Best fit gives the first incumbent.  A branch is left once its waste so
-    far means that it can't use fewer sequences than the incumbent; the search
-    ends when the incumbent meets the bound of total length or after
-    ``most_nodes`` openings, and the best packing found is returned.
+    Best fit gives the first incumbent.  The search then takes the first filling of
+    every opening down to the last piece, once for each of the ``PREFERENCES``, and
+    comes back to the openings' other fillings, first those with the fewest departures
+    from first choices.  A branch is
+    left once its waste so far means that it can't use fewer sequences than the
+    incumbent.  The search ends when the incumbent meets the bound of total length,
+    when no branch is left, or after ``most_nodes`` openings with the best packing found.
     """
     counts = {n: c for n, c in counts.items() if c}
     total = sum(n * c for n, c in counts.items())
@@ -149,35 +159,36 @@ def complete_bins(counts: dict[int, int], capacity: int = CAPACITY,
     best = _best_fit(counts, capacity)
     most = sum(times for times, _ in best)
     nodes = 0
-    # (counts left, patterns so far, sequences so far, waste so far)
-    stack = [(counts, (), 0, 0)]
-    while stack and most > fewest and nodes < most_nodes:
-        left, plan, used, waste = stack.pop()
-        if not left:
-            if used < most:
-                best, chain = [], plan
-                while chain:
-                    chain, step = chain
-                    best.append(step)
-                most = used
-            continue
-        if waste > (most - 1) * capacity - total:
-            continue
-        nodes += 1
-        longest = max(left)
-        others = dict(left)
-        others[longest] -= 1
-        lengths = sorted(n for n, c in others.items() if c)
-        options = _fillings(capacity - longest, lengths, others)[:3]
-        for pieces in reversed(options):
+    # Departures, order, patterns so far, fillings of the next opening that were tried, and the
+    # preference.  What is left follows from the patterns, so waiting branches take little memory.
+    branches: list = [(0, i, (), 0, prefer) for i, prefer in enumerate(PREFERENCES)]
+    while branches and most > fewest and nodes < most_nodes:
+        departures, _, plan, tried, prefer = heappop(branches)
+        left, used, waste, chain = dict(counts), 0, 0, plan
+        while chain:
+            chain, (times, group) = chain
+            used, waste = used + times, waste + times * (capacity - sum(group))
+            for n in group:
+                left[n] -= times
+        left = {n: c for n, c in left.items() if c}
+        while left and waste <= (most - 1) * capacity - total and nodes < most_nodes:
+            nodes += 1
+            longest = max(left)
+            options = fillings(capacity - longest, left | {longest: left[longest] - 1}, prefer)
+            pieces = next(islice(options, tried, None), None)
+            if pieces is None:
+                break
+            heappush(branches, (departures + 1, -nodes, plan, tried + 1, prefer))
             group = (longest, *pieces)
             times = min(left[n] // group.count(n) for n in set(group))
-            after = dict(left)
-            for n in group:
-                after[n] -= times
-            after = {n: c for n, c in after.items() if c}
-            stack.append((after, (plan, (times, group)), used + times,
-                          waste + times * (capacity - sum(group))))
+            left = {n: c - times * group.count(n) for n, c in left.items()}
+            left = {n: c for n, c in left.items() if c}
+            plan, used, waste, tried = (plan, (times, group)), used + times, waste + times * (capacity - sum(group)), 0
+        if not left and used < most:
+            best, most = [], used
+            while plan:
+                plan, step = plan
+                best.append(step)
     return best
 
 
@@ -215,8 +226,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     counts = {r["length"]: r["n"] for r in runs.groupBy("length").agg(F.sum("_n").alias("n")).collect()}
     if any(not 0 < n <= capacity for n in counts):
         raise ValueError(f"pieces must have 1 to {capacity} tokens")
-    from pyspark.sql import Window
-
+    small = runs.count() <= MOST_RUNS
     before = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.select("length", "_part", (F.coalesce(F.sum("_n").over(before), F.lit(0)) - F.col("_first")).alias("_shift"))
     # At most one run per length and pattern: bounded by the capacity, not by the corpus.
@@ -226,7 +236,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     by_length = places.groupBy("length").agg(F.sort_array(F.collect_list(
         F.struct("_from", "_to", "_sequence", "_per", "_offset"))).alias("_runs"))
     rank = F.col("_row") + F.col("_shift")
-    ranked = (staged.withColumn("_part", part).join(runs, ["length", "_part"])
+    ranked = (staged.withColumn("_part", part).join(F.broadcast(runs) if small else runs, ["length", "_part"])
               .withColumn("_rank", rank).join(F.broadcast(by_length), "length"))
     run = F.filter("_runs", lambda r: (r["_from"] <= F.col("_rank")) & (F.col("_rank") < r["_to"]))[0]
     within = F.col("_rank") - F.col("_run._from")

@@ -47,24 +47,23 @@ def _typical_parts(toxic: list[str], ordinary: list[str]) -> set[str]:
     texts = Counter(p for text in toxic for p in {p for w in set(_WORDS.findall(text.lower())) for p in _parts(w)})
     often = {p for p, c in texts.items() if c >= least}
 
-    def contexts(texts):
-        seen = set()
-        for text in texts:
-            words = ["", *_WORDS.findall(text.lower()), ""]
-            seen.update((a, p, c) for a, b, c in zip(words, words[1:], words[2:]) for p in _parts(b) if p in often)
-        return Counter(p for _, p, _ in seen)
-
-    found, elsewhere = contexts(toxic), contexts(ordinary)
+    found, elsewhere = (_contexts(own, lambda word: [p for p in _parts(word) if p in often]) for own in (toxic, ordinary))
     return {p for p, c in found.items() if c >= least and c / n > TYPICAL_RATIO * (elsewhere[p] + 0.5) / m}
 
 
-def _contexts(texts: list[str]) -> Counter:
-    """How many different pairs of neighbours each word has, so that copies of a text count once."""
-    seen = set()
+def _contexts(texts: list[str], keys=lambda word: (word,)) -> Counter:
+    """How many different pairs of neighbours each word, or each of its ``keys``, has, so that copies of a text count once."""
+    seen: set[int] = set()  # hashes, as there are as many neighbours as words
+    counts: Counter = Counter()
     for text in texts:
         words = ["", *_WORDS.findall(text.lower()), ""]
-        seen.update(zip(words, words[1:], words[2:]))
-    return Counter(w for _, w, _ in seen)
+        for before, word, after in zip(words, words[1:], words[2:]):
+            for key in keys(word):
+                place = hash((before, key, after))
+                if place not in seen:
+                    seen.add(place)
+                    counts[key] += 1
+    return counts
 
 
 class WordWindows:
