@@ -49,11 +49,15 @@ def valid_events(events: DataFrame) -> DataFrame:
             .withColumn("value", nan_to_null("value")))
 
 
+def death_rows(mortality: DataFrame) -> DataFrame:
+    """The records that tell of a death: label 1 with a date."""
+    return mortality.filter((F.col("label") == 1) & F.col("death_date").isNotNull())
+
+
 def deceased(mortality: DataFrame) -> DataFrame:
     """One row per dead patient: earliest dated label-1 death, record count and
     latest arrival time.  Label-0 and undated rows are ignored."""
-    counted = mortality.filter((F.col("label") == 1) & F.col("death_date").isNotNull())
-    return (counted.groupBy("patient_id")
+    return (death_rows(mortality).groupBy("patient_id")
             .agg(F.min("death_date").alias("death_date"),
                  F.count(F.lit(1)).alias("n_records"),
                  F.max("recorded_at").alias("last_recorded_at")))

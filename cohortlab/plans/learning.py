@@ -8,6 +8,7 @@ Samples come from :mod:`cohortlab.plans.mortality`: the discharge samples
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortlab.operators import evaluation, features, sampling, sgd
 from cohortlab.plans import mortality
@@ -61,6 +62,20 @@ def sgd_model_train(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_single_sgd(sgd_samples(spark, data_dir))
 
 
+def scoring_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single SGD model by code: ``event_id, weight, largest_count``.
+
+    A code's feature value is a patient's count over the code's largest training
+    count, so this is all that it takes to score raw events."""
+    counts = mortality.staged_counts(spark, data_dir)
+    vocab = features.build_vocabulary(counts)
+    encoded = features.encode_features(counts, vocab)
+    samples = features.assemble_vectors(features.max_normalize(encoded), group_cols=("patient_id", "label"))
+    largest = features.feature_maxima(encoded, "feature_id", "count").withColumnRenamed("_max", "largest_count")
+    return (vocab.join(fit_single_sgd(samples), "feature_id").join(largest, "feature_id")
+            .select(F.col("feature").alias("event_id"), "weight", "largest_count"))
+
+
 def sgd_model_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of every sample under the single SGD model."""
     samples = checkpointed(sgd_samples(spark, data_dir), "samples")

@@ -1,13 +1,14 @@
 """Streaming jobs: the final tables equal the batch queries over the whole
 input, including after a stop and restart on the same checkpoint."""
 
+import math
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from cohortlab.operators import clustering
-from cohortlab.plans import jobs, mortality
+from cohortlab.plans import jobs, learning, mortality
 from cohortlab.streaming import events as st
 from cohortlab.streaming import kmeans as skm
 from oracle_util import rows_equal
@@ -64,6 +65,50 @@ def test_profile_and_cohort_stream(spark, odd_dir, arrivals, tmp_path):
     same(st.read_result(spark, out, "cohort_statistics"), mortality.heart_cohort_statistics(spark, odd_dir))
 
 
+def test_late_deaths_move_patients_to_the_dead_cohort(spark, odd_dir, arrivals, tmp_path):
+    """Most deaths arrive after a restart, some of patients whose events are all counted by then."""
+    src, paths = arrivals
+    msrc = str(tmp_path / "deaths")
+    mpaths = stage(spark, spark.read.parquet(os.path.join(odd_dir, "mortality.parquet")), "recorded_at", msrc, 3)
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    arrive(paths[:5], src)
+    arrive(mpaths[:1], msrc)
+    st.run_profile_stream(spark, src, msrc, out, ck, max_files_per_trigger=3)
+    before = st.read_result(spark, out, "profile").where("label = 1").count()
+    arrive(mpaths[1:], msrc)
+    arrive(paths[5:], src)
+    st.run_profile_stream(spark, src, msrc, out, ck, max_files_per_trigger=1)
+    want = mortality.patient_event_profile(spark, odd_dir).drop("n_missing")
+    assert before < want.where("label = 1").count()
+    same(st.read_result(spark, out, "profile").select(*want.columns), want)
+    same(st.read_result(spark, out, "cohort_statistics"), mortality.heart_cohort_statistics(spark, odd_dir))
+
+
+def test_scores_are_the_same_for_any_batches(spark, odd_dir, tmp_path):
+    """One batch, and several with a restart, give equal rows, which match plain sums over the events."""
+    model = str(tmp_path / "model")
+    learning.scoring_model(spark, odd_dir).write.parquet(model)
+    events = spark.read.parquet(os.path.join(odd_dir, "scoring_events.parquet"))
+    found = []
+    for name, order, first in (("one", "patient_id", 4), ("many", "event_date", 1)):
+        src, out, ck = (str(tmp_path / f"{name}-{kind}") for kind in ("events", "out", "ck"))
+        paths = stage(spark, events, order, src, 4)
+        for part, size in ((paths[:first], first), (paths[first:], 1)):
+            arrive(part, src)
+            st.run_scores_stream(spark, src, model, out, ck, max_files_per_trigger=size)
+        found.append(sorted(map(tuple, st.read_result(spark, out, "scores").select("patient_id", "n_events", "score", "prediction").collect())))
+    assert found[0] == found[1]
+    shares = {r["event_id"]: r["weight"] / r["largest_count"] for r in spark.read.parquet(model).collect()}
+    sums = {}
+    for r in events.collect():
+        if r["event_id"] is not None and r["event_date"] is not None and r["value"] is not None and not math.isnan(r["value"]):
+            sums.setdefault(r["patient_id"], []).append(shares.get(r["event_id"], 0.0))
+    assert len(found[0]) == len(sums)
+    for patient, n, score, prediction in found[0]:
+        assert n == len(sums[patient]) and score == pytest.approx(1 / (1 + math.exp(-math.fsum(sums[patient]))), abs=1e-9)
+        assert prediction == (score > 0.5)
+
+
 def test_top_codes_stream(spark, odd_dir, arrivals, tmp_path):
     src, paths = arrivals
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
