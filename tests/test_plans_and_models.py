@@ -76,3 +76,17 @@ def test_holdout_metrics_in_range(spark, sf001):
             assert 0.0 <= r[k] <= 1.0
         p, q = r["precision"], r["recall"]
         assert r["f1"] == pytest.approx(0 if p + q == 0 else 2 * p * q / (p + q))
+
+
+@pytest.mark.parametrize("query", [classifiers.linear_svm_scores, classifiers.logistic_regression_scores])
+def test_linear_fits_repeat_exactly(spark, sf0001, query):
+    """Equal rows from two runs, also with another number of shuffle partitions."""
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    found = []
+    try:
+        for partitions in (usual, "3", usual):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            found.append(sorted(map(tuple, query(spark, sf0001).collect())))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    assert found[0] == found[1] == found[2]
