@@ -7,6 +7,8 @@ runs them from a shell.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -141,18 +143,14 @@ def cohort_statistics_sections(spark: SparkSession, views: dict) -> dict[str, Da
 def cohort_statistics_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All twelve cohort results as one long table."""
     sections = cohort_statistics_sections(spark, register_event_tables(spark, data_dir))
-    parts = list(sections.values())
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return reduce(DataFrame.unionByName, sections.values())
 
 
 def run_cohort_statistics_report(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     sections = cohort_statistics_sections(spark, register_event_tables(spark, input_dir))
     for name, df in sections.items():
         io.write_delimited(df.select("stat", "code", "value"), _out(output_dir, name), sep="\t")
-    return cohort_statistics_report(spark, input_dir)
+    return reduce(DataFrame.unionByName, sections.values())
 
 
 # --- Feature pipelines ----------------------------------------------------------

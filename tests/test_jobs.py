@@ -171,3 +171,11 @@ def test_predictions_file_has_header_and_order(spark, tmp_out):
     back = spark.read.option("header", True).csv(out)
     assert back.columns == ["patient_id", "label"]
     assert sorted(int(r["patient_id"]) for r in back.collect()) == [2, 5, 9]
+
+
+def test_report_job_returns_what_it_writes(spark, sf0001, tmp_out):
+    report = jobs.run_cohort_statistics_report(spark, sf0001, tmp_out).collect()
+    assert sorted(map(str, report)) == sorted(map(str, jobs.cohort_statistics_report(spark, sf0001).collect()))
+    assert len(os.listdir(tmp_out)) == 12
+    written = sum(spark.read.text(os.path.join(tmp_out, name)).count() for name in os.listdir(tmp_out))
+    assert written == len(report)
