@@ -289,6 +289,12 @@ def run_classifier_holdout_metrics(spark: SparkSession, input_dir: str, output_d
     return _write(classifiers.classifier_holdout_metrics(spark, input_dir), output_dir, "holdout_metrics")
 
 
+def run_linear_svm_weights(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
+    """Fit the linear SVM, keep it for later scoring, and write each code's weight."""
+    weights = classifiers.linear_svm_weights(spark, input_dir, _out(output_dir, "linear_svm"))
+    return _write(weights, output_dir, "code_weights", ["feature_id"])
+
+
 def run_cross_validation_metrics(spark: SparkSession, input_dir: str, output_dir: str) -> DataFrame:
     return _write(classifiers.cross_validation_metrics(spark, input_dir), output_dir, "cv_metrics")
 
