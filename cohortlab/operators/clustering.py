@@ -156,5 +156,24 @@ def update_centres(batch: DataFrame, centres, decay: float = 1.0, unit: str = "p
     return out
 
 
+def split_dying(centres, least_share: float = 1e-8):
+    """While the lightest centre weighs less than ``least_share`` of the heaviest, it
+    moves right next to the heaviest, and both take half of their joint weight.
+
+    A centre that no point comes near would otherwise be lost for good.
+    """
+    out = [(cid, list(c), n) for cid, c, n in centres]
+    while len(out) > 1:
+        heavy = max(range(len(out)), key=lambda i: out[i][2])
+        light = min(range(len(out)), key=lambda i: out[i][2])
+        if out[light][2] >= least_share * out[heavy][2]:
+            break
+        place, half = np.asarray(out[heavy][1]), (out[heavy][2] + out[light][2]) / 2
+        gap = 1e-7 * np.maximum(np.abs(place), 1.0)
+        out[heavy] = (out[heavy][0], (place + gap).tolist(), half)
+        out[light] = (out[light][0], (place - gap).tolist(), half)
+    return out
+
+
 def assign_points(points: DataFrame, centres, point_col: str = "point") -> DataFrame:
     return points.withColumn("cluster", nearest_centre(F.col(point_col), centres))

@@ -3,8 +3,9 @@
 The k centres and their weights are the whole state.  Batch ``n`` starts from
 the centres committed by the latest earlier batch (or from seeded random
 centres of weight 0.5), applies one update (see
-:func:`cohortlab.operators.clustering.update_centres`) and commits the new
-centres under its own batch id, so a replayed batch is never counted twice.
+:func:`cohortlab.operators.clustering.update_centres`), brings back a centre
+that has died out and commits the new centres under its own batch id, so a
+replayed batch is never counted twice.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ def run_streaming_kmeans(spark: SparkSession, source_dir: str, output_dir: str,
         else:
             return
         if first is not None:
-            centres = clustering.update_centres(batch, centres, decay, unit)
+            centres = clustering.split_dying(clustering.update_centres(batch, centres, decay, unit))
         state.write(spark.createDataFrame(centres, "cid int, centre array<double>, weight double"), batch_id)
 
     points = read_stream(spark, source_dir, POINTS, max_files_per_trigger)
@@ -54,3 +55,12 @@ def final_assignment(spark: SparkSession, source_dir: str, output_dir: str) -> D
     centres = _load(spark, state, state.latest(spark))
     points = spark.read.schema(POINTS).parquet(source_dir)
     return clustering.assign_points(points, centres).select("patient_id", F.col("cluster").cast("int"))
+
+
+def segment_sizes(spark: SparkSession, source_dir: str, output_dir: str) -> DataFrame:
+    """``cluster, weight, n_patients`` of every final centre: its faded weight, and how
+    many of all points are nearest to it."""
+    state = VersionedTable(join_path(output_dir, "centres"))
+    sizes = final_assignment(spark, source_dir, output_dir).groupBy("cluster").agg(F.count(F.lit(1)).alias("n_patients"))
+    centres = state.read(spark, state.latest(spark)).select(F.col("cid").cast("int").alias("cluster"), "weight")
+    return centres.join(sizes, "cluster", "left").select("cluster", "weight", F.coalesce("n_patients", F.lit(0)).cast("long").alias("n_patients"))

@@ -52,6 +52,43 @@ def test_ingest_stream_restart(spark, odd_dir, arrivals, tmp_path):
     same(st.read_curated(spark, out), jobs.patient_events_ingest(spark, odd_dir))
 
 
+def test_each_event_is_logged_once(spark, odd_dir, tmp_path):
+    """Copies within a batch, in later batches and after a restart add nothing; nor does a second run."""
+    copies = [(1, "LAB1", None, "2010-01-01", v, t) for v, t in ((0.0, 5), (-0.0, 2), (float("nan"), 3), (None, 1), (1.5, 4))]
+    extra = spark.createDataFrame(copies, "patient_id long, event_id string, event_description string, d string, value double, t int")
+    extra = extra.select("patient_id", "event_id", "event_description", F.to_date("d").alias("event_date"), "value",
+                         F.timestamp_seconds(F.col("t") * 100_000_000).alias("loaded_at"))
+    rows = spark.read.parquet(os.path.join(odd_dir, "patient_events.parquet")).unionByName(extra)
+    src = str(tmp_path / "events")
+    paths = stage(spark, rows.unionByName(rows.sample(0.3, 1).withColumn("loaded_at", F.expr("loaded_at + interval 9 years"))), "loaded_at", src, 5)
+    for i, path in enumerate(paths):  # a stream takes files in the order of their times
+        os.utime(path, (1_000_000_000 + i, 1_000_000_000 + i))
+    out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
+    for part in (paths[:2], paths[2:], []):
+        arrive(part, src)
+        st.run_deduplication_stream(spark, src, out, ck, max_files_per_trigger=1)
+    valid = rows.where("event_id is not null and event_date is not null").withColumn(
+        "value", F.expr("case when isnan(value) then null when value = 0 then 0D else value end"))
+    want = valid.groupBy(*st.EVENT_COLS).agg(F.min("loaded_at").alias("first_loaded_at"))
+    same(st.read_event_log(spark, out), want)
+
+
+def test_dead_centres_come_back(spark, tmp_path):
+    """Centres far from all points fade away and are put beside the heaviest."""
+    points = spark.createDataFrame([(f"p{i}", [100.0 + i % 10, 100.0 + i % 7]) for i in range(200)], skm.POINTS)
+    src, out, ck = (str(tmp_path / name) for name in ("points", "out", "ck"))
+    points.repartition(4).write.parquet(src)
+    skm.run_streaming_kmeans(spark, src, out, ck, decay=0.5, max_files_per_trigger=1)
+    rows = skm.segment_sizes(spark, src, out).collect()
+    assert sorted(r["cluster"] for r in rows) == [0, 1, 2] and sum(r["n_patients"] for r in rows) == 200
+    assert min(r["weight"] for r in rows) >= 1e-8 * max(r["weight"] for r in rows)
+    assert sum(r["n_patients"] > 0 for r in rows) > 1
+    split = clustering.split_dying([(0, [1.0], 8.0), (1, [5.0], 0.0), (2, [9.0], 2.0)])
+    assert [n for _, _, n in split] == [4.0, 4.0, 2.0] and split[1][1] == pytest.approx([1.0])
+    kept = [(0, [1.0], 1.0), (1, [2.0], 1e-8)]
+    assert clustering.split_dying(kept) == kept
+
+
 def test_profile_and_cohort_stream(spark, odd_dir, arrivals, tmp_path):
     src, paths = arrivals
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
