@@ -93,3 +93,26 @@ def to_ml_vector(size, ids: str = "feature_ids", values: str = "feature_values")
                     F.col(ids).cast("array<int>").alias("indices"),
                     F.col(values).cast("array<double>").alias("values"))
     return F.from_json(F.to_json(F.struct(body.alias("v"))), _VECTOR_JSON)["v"]
+
+
+def value_trends(events: DataFrame, days_col: str = "days_before_index") -> DataFrame:
+    """Latest value, mean and yearly trend of each patient's measurements by code.
+
+    ``events`` are windowed, so a patient and code have at most one entry for each
+    day of the window once days are added up; only these entries are gathered.
+    ``last_value`` is the mean of the latest day.  ``slope_per_year`` is the
+    least-squares slope over time, null if all values are of one day.
+    """
+    keys = ["patient_id", "event_id", "label"]
+    daily = events.groupBy(*keys, F.col(days_col).alias("day")).agg(F.count(F.lit(1)).alias("n"), F.sum("value").alias("total"))
+    days = F.array_sort(F.collect_list(F.struct("day", "n", "total"))).alias("days")
+    add = lambda term: F.aggregate("days", F.lit(0.0), lambda sum_, d: sum_ + term(d))
+    # Centred on the means, so that a constant added to all values cancels out.
+    time, gap = lambda d: F.col("mean_day") - d["day"], lambda d: d["total"] - d["n"] * F.col("mean_value")
+    latest = F.col("days")[0]
+    return (daily.groupBy(*keys).agg(F.sum("n").alias("n_values"), days)
+            .withColumn("mean_value", add(lambda d: d["total"]) / F.col("n_values"))
+            .withColumn("mean_day", add(lambda d: d["day"] * d["n"]) / F.col("n_values"))
+            .select(*keys, "n_values", (latest["total"] / latest["n"]).alias("last_value"), latest["day"].alias("days_since_last"), "mean_value",
+                    F.when(F.size("days") > 1, 365.25 * add(lambda d: time(d) * gap(d)) / add(lambda d: d["n"] * time(d) * time(d)))
+                    .alias("slope_per_year")))

@@ -91,3 +91,20 @@ def phenotype_table(records: DataFrame, criteria: DataFrame) -> DataFrame:
         F.when(F.col("path").isNotNull(), 1).when(is_control(), 2).otherwise(3).cast("int").alias("phenotype"),
         F.coalesce(F.col("path"), F.lit(0)).cast("int").alias("path"),
         F.col("n_glucose_labs").cast("long").alias("n_glucose_labs"))
+
+
+def treatment_pathways(records: DataFrame, cases: DataFrame, medicines: DataFrame) -> DataFrame:
+    """``patient_id, pathway, days`` of each case: its medicines in the order of first use.
+
+    Medicines (``name``) first ordered on one day form a step, joined by ' + ';
+    steps are joined by ' > '.  ``days`` lie between the first step and the last one;
+    cases without such an order have the pathway '' and null days.
+    """
+    orders = records.where("source = 'medication'").select("patient_id", "event_date", norm_text("name").alias("name"))
+    first = (orders.join(medicines, "name", "left_semi").join(cases, "patient_id", "left_semi")
+             .groupBy("patient_id", "name").agg(F.min("event_date").alias("date")))
+    steps = first.groupBy("patient_id", "date").agg(F.array_join(F.array_sort(F.collect_list("name")), " + ").alias("step"))
+    paths = steps.groupBy("patient_id").agg(
+        F.array_join(F.array_sort(F.collect_list(F.struct("date", "step")))["step"], " > ").alias("pathway"),
+        F.datediff(F.max("date"), F.min("date")).alias("days"))
+    return cases.select("patient_id").join(paths, "patient_id", "left").select("patient_id", F.coalesce("pathway", F.lit("")).alias("pathway"), "days")

@@ -75,6 +75,12 @@ def code_count_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.count_features(windowed(spark, data_dir))
 
 
+def lab_trend_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest value, mean and yearly trend of each patient's lab tests in the window."""
+    labs = cohorts.filter_family(windowed(spark, data_dir), "LAB").where(F.abs("value") < float("inf"))
+    return features.value_trends(labs)
+
+
 def code_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct windowed codes numbered from 0 in byte order."""
     return features.build_vocabulary(windowed(spark, data_dir))

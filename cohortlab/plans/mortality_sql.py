@@ -66,6 +66,16 @@ OBSERVATION_WINDOW_EVENTS_SQL = _BASE + "SELECT patient_id, event_id, value, eve
 
 CODE_COUNT_FEATURES_SQL = _BASE + "SELECT patient_id, event_id, cnt AS count FROM counts"
 
+LAB_TREND_FEATURES_SQL = _BASE + """, labs AS (
+  SELECT *, max(event_date) OVER (PARTITION BY patient_id, event_id) AS last_date
+  FROM kept WHERE event_id LIKE 'LAB%' AND isfinite(value))
+SELECT patient_id, event_id, label, count(*) AS n_values,
+       avg(value) FILTER (event_date = last_date) AS last_value,
+       min(days_before_index) AS days_since_last, avg(value) AS mean_value,
+       CASE WHEN count(DISTINCT event_date) > 1
+            THEN 365.25 * regr_slope(value, -days_before_index) END AS slope_per_year
+FROM labs GROUP BY patient_id, event_id, label"""
+
 CODE_VOCABULARY_SQL = _BASE + "SELECT feature_id, event_id AS feature FROM vocab"
 
 ENCODED_FEATURES_SQL = _BASE + "SELECT patient_id, feature_id, cnt AS count FROM enc"

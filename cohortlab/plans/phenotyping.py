@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortlab.functions.columns import norm_text
 from cohortlab.operators import clinical, evaluation, features, phenotype
 from cohortlab.session import checkpointed
 from cohortlab.sources import tables
@@ -49,6 +50,18 @@ def t2dm_case_paths(spark: SparkSession, data_dir: str) -> DataFrame:
     return phenotypes(spark, data_dir).filter(F.col("phenotype") == 1).select("patient_id", "path")
 
 
+def diabetes_treatment_pathways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which order type 2 diabetes cases were first given their diabetes medicines,
+    with the number and share of patients on each pathway."""
+    records = checkpointed(clinical_records_load(spark, data_dir), "clinical-records")
+    rules = criteria(spark, data_dir)
+    cases = checkpointed(phenotype.phenotype_table(records, rules).where("phenotype = 1").select("patient_id"), "diabetes-cases")
+    medicines = rules.where(F.col("list_name").isin("t1dm_med", "t2dm_med")).select(norm_text("code").alias("name")).distinct()
+    return (phenotype.treatment_pathways(records, cases, medicines).groupBy("pathway")
+            .agg(F.count(F.lit(1)).alias("n_patients"), F.avg("days").alias("mean_days"))
+            .select("pathway", "n_patients", (F.col("n_patients") / F.lit(float(max(cases.count(), 1)))).alias("share"), "mean_days"))
+
+
 def t2dm_controls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patients tested for glucose with no sign of diabetes."""
     return (phenotypes(spark, data_dir).filter(F.col("phenotype") == 2)

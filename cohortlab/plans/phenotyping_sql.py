@@ -116,6 +116,20 @@ T2DM_PHENOTYPE_LABELS_SQL = _RECORDS + "SELECT patient_id, phenotype FROM labels
 
 T2DM_CASE_PATHS_SQL = _RECORDS + "SELECT patient_id, path FROM case_rows"
 
+DIABETES_TREATMENT_PATHWAYS_SQL = _RECORDS + """,
+firsts AS (
+  SELECT r.patient_id, r.n, min(r.event_date) AS d FROM r
+  JOIN case_rows USING (patient_id)
+  WHERE r.source = 'medication' AND r.n IN (SELECT code FROM crit WHERE list_name IN ('t1dm_med', 't2dm_med'))
+  GROUP BY r.patient_id, r.n),
+steps AS (SELECT patient_id, d, string_agg(n, ' + ' ORDER BY n) AS step FROM firsts GROUP BY patient_id, d),
+paths AS (
+  SELECT patient_id, string_agg(step, ' > ' ORDER BY d) AS pathway, max(d) - min(d) AS days
+  FROM steps GROUP BY patient_id)
+SELECT coalesce(pathway, '') AS pathway, count(*) AS n_patients,
+       count(*) / (SELECT count(*) FROM case_rows) AS share, avg(days) AS mean_days
+FROM case_rows LEFT JOIN paths USING (patient_id) GROUP BY coalesce(pathway, '')"""
+
 T2DM_CONTROLS_SQL = _RECORDS + "SELECT patient_id, n_glucose_labs FROM controls"
 
 PHENOTYPE_COUNTS_SQL = _RECORDS + """

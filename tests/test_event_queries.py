@@ -14,6 +14,7 @@ CASES = [
     (q.patient_index_dates, s.PATIENT_INDEX_DATES_SQL),
     (q.aligned_events, s.ALIGNED_EVENTS_SQL),
     (q.observation_window_events, s.OBSERVATION_WINDOW_EVENTS_SQL),
+    (q.lab_trend_features, s.LAB_TREND_FEATURES_SQL),
     (q.code_count_features, s.CODE_COUNT_FEATURES_SQL),
     (q.code_vocabulary, s.CODE_VOCABULARY_SQL),
     (q.encoded_features, s.ENCODED_FEATURES_SQL),

@@ -4,6 +4,7 @@ fixtures written for each case path and control condition."""
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlab.operators import clinical, phenotype
 from cohortlab.plans import phenotyping as q
@@ -14,6 +15,7 @@ CASES = [
     (q.clinical_records_load, s.CLINICAL_RECORDS_LOAD_SQL),
     (q.t2dm_phenotype_labels, s.T2DM_PHENOTYPE_LABELS_SQL),
     (q.t2dm_case_paths, s.T2DM_CASE_PATHS_SQL),
+    (q.diabetes_treatment_pathways, s.DIABETES_TREATMENT_PATHWAYS_SQL),
     (q.t2dm_controls, s.T2DM_CONTROLS_SQL),
     (q.phenotype_counts, s.PHENOTYPE_COUNTS_SQL),
     (q.candidate_code_lists, s.CANDIDATE_CODE_LISTS_SQL),
@@ -141,3 +143,15 @@ def test_time_parsing_and_quarantine(spark):
                        ("encounter_dx", "unmatched_encounter"), ("lab_results", "bad_value"),
                        ("lab_results", "bad_value"), ("lab_results", "bad_value"),
                        ("medication_orders", "bad_time"), ("medication_orders", "missing_name")]
+
+
+def test_pathways_name_each_medicine_once(spark):
+    """Letter case, blanks and repeated orders change nothing; medicines of one day form a step."""
+    records = spark.createDataFrame([
+        ("a", "medication", "2010-01-05", " Metformin"), ("a", "medication", "2010-02-01", "METFORMIN"), ("a", "medication", "2010-01-05", "lantus "),
+        ("a", "medication", "2010-03-01", "glipizide"), ("a", "medication", "2009-01-01", "aspirin"), ("a", "lab", "2009-01-01", "lantus"),
+        ("b", "medication", "2010-01-01", "aspirin"), ("c", "medication", "2010-01-01", "lantus")], "patient_id string, source string, d string, name string")
+    medicines = spark.createDataFrame([("metformin",), ("lantus",), ("glipizide",)], "name string")
+    cases = spark.createDataFrame([("a",), ("b",)], "patient_id string")
+    rows = phenotype.treatment_pathways(records.withColumn("event_date", F.to_date("d")), cases, medicines).collect()
+    assert {tuple(r) for r in rows} == {("a", "lantus + metformin > glipizide", 55), ("b", "", None)}
