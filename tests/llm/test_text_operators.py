@@ -121,6 +121,24 @@ def test_nearest_vectors_equal_brute_force(spark):
         assert [found[q][k] for k in range(1, 8)] == [(i, -s) for s, i in sorted(scores)[:7]]
 
 
+def test_repeated_vector_ids_are_candidates(spark, monkeypatch, tmp_path):
+    """Only a query's own row is left out, not others with its id; chunks lie in several groups."""
+    for name, value in (("CHUNK_ROWS", 3), ("QUERY_ROWS", 2), ("GROUP_CHUNKS", 2)):
+        monkeypatch.setattr(vector_search, name, value)
+    draw = random.Random(5)
+    rows = [(i % 30 * 10, [float(draw.randint(-3, 3)) for _ in range(20)]) for i in range(70)]
+    spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = {}
+    for r in vector_search.nearest_embeddings(spark, str(tmp_path)).collect():
+        found.setdefault(r["query_id"], []).append((r["rank"], r["vec_id"], r["score"]))
+    want = {}
+    for k, (q, v) in enumerate(rows):
+        if q % 100 == 0:
+            best = sorted((-sum(int(a * b) << 20 for a, b in zip(v, u)), i) for n, (i, u) in enumerate(rows) if n != k)[:10]
+            want.setdefault(q, []).extend((rank, i, -s) for rank, (s, i) in enumerate(best, 1))
+    assert {q: sorted(r) for q, r in found.items()} == {q: sorted(r) for q, r in want.items()}
+
+
 @pytest.mark.parametrize("block", [near_copies.BLOCK_ROWS, 3])
 def test_near_copies_equal_exact_links(spark, monkeypatch, block):
     monkeypatch.setattr(near_copies, "BLOCK_ROWS", block)
