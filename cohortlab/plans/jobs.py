@@ -7,6 +7,7 @@ runs them from a shell.
 
 from __future__ import annotations
 
+import uuid
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,7 +93,7 @@ def register_event_tables(spark: SparkSession, input_dir: str, prefix: str = "co
         views[view] = name
     name = f"{prefix}_cohort_events"
     spark.sql(f"CREATE OR REPLACE TEMP VIEW {name} AS "
-              + ssql.COHORT_EVENTS.format(alive=views["alive_events"], dead=views["dead_events"]))
+              + ssql.COHORT_EVENTS.format(events=views["valid_events"], deceased=views["deceased"]))
     views["cohort_events"] = name
     return views
 
@@ -100,7 +101,7 @@ def register_event_tables(spark: SparkSession, input_dir: str, prefix: str = "co
 def cohort_statistics_sections(spark: SparkSession, views: dict) -> dict[str, DataFrame]:
     """The twelve results, each as ``section, cohort, stat, code, value``.
 
-    Both cohorts are read through the alive/dead views: once for the
+    The events of both cohorts are read twice: once for the
     per-patient aggregate (staged in the scratch folder, as the summaries
     and medians both read it) and once for the code counts.  The summaries,
     medians and ranked codes are bounded by construction (two cohorts, three
@@ -141,8 +142,19 @@ def cohort_statistics_sections(spark: SparkSession, views: dict) -> dict[str, Da
 
 
 def cohort_statistics_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All twelve cohort results as one long table."""
-    sections = cohort_statistics_sections(spark, register_event_tables(spark, data_dir))
+    """All twelve cohort results as one long table.
+
+    Its tables and views have names of their own and are gone afterwards, so reports
+    can run side by side and leave the catalog as it was.
+    """
+    prefix = f"report_{uuid.uuid4().hex[:12]}"
+    try:
+        sections = cohort_statistics_sections(spark, register_event_tables(spark, data_dir, prefix))
+    finally:
+        for view in (*ssql.VIEWS, "cohort_events", "cohort_events_per_patient"):
+            spark.catalog.dropTempView(f"{prefix}_{view}")
+        for table in ("events", "mortality"):
+            spark.sql(f"DROP TABLE IF EXISTS {prefix}_{table}")
     return reduce(DataFrame.unionByName, sections.values())
 
 

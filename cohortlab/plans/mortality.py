@@ -196,13 +196,9 @@ def top_codes_by_cohort(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
 
 
 def approx_top_codes(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Most frequent codes per family and cohort for very large logs.
-
-    Counts are combined map-side per code, so the shuffle carries one row per
-    code and task rather than per event; the result is exact, which meets any
-    error budget.
-    """
-    return top_codes_by_cohort(spark, data_dir, k).select("cohort", "family", "event_id", "n")
+    """Most frequent codes per family and cohort for very large logs, from a sketch."""
+    valid, dead = _base(spark, data_dir)
+    return stats.approx_top_codes(valid, dead, k)
 
 
 def approx_cohort_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,11 +20,11 @@ VIEWS = {
         SELECT v.* FROM valid_events v LEFT SEMI JOIN deceased d ON v.patient_id = d.patient_id""",
 }
 
-# Events of both cohorts tagged with their cohort, read through the two views.
+# Events of both cohorts with their cohort, for statements that need both: the log is read once.
 COHORT_EVENTS = """
-    SELECT 'alive' AS cohort, patient_id, event_id, event_date FROM {alive}
-    UNION ALL
-    SELECT 'dead' AS cohort, patient_id, event_id, event_date FROM {dead}"""
+    SELECT CASE WHEN d.patient_id IS NULL THEN 'alive' ELSE 'dead' END AS cohort,
+           v.patient_id, v.event_id, v.event_date
+    FROM {events} v LEFT JOIN {deceased} d ON v.patient_id = d.patient_id"""
 
 PER_PATIENT = """
     SELECT cohort, patient_id, sum(n) AS n_events, count(1) AS n_encounters,

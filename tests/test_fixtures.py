@@ -137,3 +137,18 @@ def test_approx_quartiles_within_rank_tolerance(spark, sf001):
         lo = (vals < r["value"]).sum()
         hi = (vals <= r["value"]).sum()
         assert hi > 0 and lo - 0.01 * n <= r["q"] * n <= hi + 0.01 * n
+
+
+def test_top_codes_from_a_sketch(spark, sf001):
+    """Exact while all codes are tracked; with few tracked, within the stated error."""
+    got = {tuple(r) for r in mortality.approx_top_codes(spark, sf001).select("cohort", "family", "n").collect()}
+    assert got == {tuple(r) for r in mortality.top_codes_by_cohort(spark, sf001).select("cohort", "family", "n").collect()}
+    # Made-up log: a few frequent codes among 20,000 that occur once.
+    rows = spark.range(20_000).selectExpr("1L as patient_id", "concat('LAB', id) as event_id").unionByName(
+        spark.range(6_000).selectExpr("1L as patient_id", "concat('LABX', cast(sqrt(id / 60) as int)) as event_id"))
+    true = {r["event_id"]: r["count"] for r in rows.groupBy("event_id").count().collect()}
+    listed = {r["event_id"]: r["n"] for r in stats.approx_top_codes(rows, spark.createDataFrame([], "patient_id long"), 3, 1_000).collect()}
+    margin = 26_000 * 4 / 1_000
+    assert len(listed) == 3 and all(abs(n - true[c]) <= margin for c, n in listed.items())
+    third = sorted(true.values())[-3]
+    assert all(c in listed for c, n in true.items() if n > third + margin)

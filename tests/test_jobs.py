@@ -175,7 +175,9 @@ def test_predictions_file_has_header_and_order(spark, tmp_out):
 
 def test_report_job_returns_what_it_writes(spark, sf0001, tmp_out):
     report = jobs.run_cohort_statistics_report(spark, sf0001, tmp_out).collect()
+    known = {t.name for t in spark.catalog.listTables()}
     assert sorted(map(str, report)) == sorted(map(str, jobs.cohort_statistics_report(spark, sf0001).collect()))
+    assert {t.name for t in spark.catalog.listTables()} == known
     assert len(os.listdir(tmp_out)) == 12
     written = sum(spark.read.text(os.path.join(tmp_out, name)).count() for name in os.listdir(tmp_out))
     assert written == len(report)
