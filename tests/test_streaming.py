@@ -147,13 +147,19 @@ def test_scores_are_the_same_for_any_batches(spark, odd_dir, tmp_path):
 
 
 def test_top_codes_stream(spark, odd_dir, arrivals, tmp_path):
+    """Patients whose deaths arrive after their events, and after a restart, take their counts along."""
     src, paths = arrivals
+    msrc = str(tmp_path / "deaths")
+    mpaths = stage(spark, spark.read.parquet(os.path.join(odd_dir, "mortality.parquet")), "recorded_at", msrc, 3)
     out, ck = str(tmp_path / "out"), str(tmp_path / "ck")
-    deaths = spark.read.parquet(os.path.join(odd_dir, "mortality.parquet"))
     arrive(paths[:4], src)
-    st.run_top_codes_stream(spark, src, deaths, out, ck, max_files_per_trigger=3)
-    arrive(paths[4:], src)
-    st.run_top_codes_stream(spark, src, deaths, out, ck, max_files_per_trigger=3)
+    arrive(mpaths[:1], msrc)
+    st.run_top_codes_stream(spark, src, msrc, out, ck, max_files_per_trigger=3)
+    arrive(paths[4:5], src)
+    arrive(mpaths[1:], msrc)
+    st.run_top_codes_stream(spark, src, msrc, out, ck, max_files_per_trigger=2)
+    arrive(paths[5:], src)
+    st.run_top_codes_stream(spark, src, msrc, out, ck, max_files_per_trigger=3)
     same(st.read_result(spark, out, "top_codes"), mortality.top_codes_by_cohort(spark, odd_dir))
 
 
