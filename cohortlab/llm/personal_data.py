@@ -31,6 +31,7 @@ TOKEN = r"(?<![A-Za-z0-9_])(?=[A-Za-z_]*+[0-9])[A-Za-z0-9_]{8,}+"
 # Words that announce a credential or a personal number.
 GAZETTEER = ("password", "passwd", "pwd", "token", "secret", "key", "login", "pin", "passport", "account", "iban", "ssn", "license", "user")
 CONTEXT_CHARS = 24
+BLOCK = 128  # matches gathered in one array
 
 
 def _digits(value: Column) -> Column:
@@ -46,20 +47,34 @@ def _luhn(digits: Column) -> Column:
     return F.aggregate(places, F.lit(0), lambda total, i: total + weighed(i)) % 10 == 0
 
 
-def _matches(text: Column, pattern: str, kind: str, valid, sign: str) -> Column:
-    """Spans of leftmost matches for which ``valid`` holds; texts without ``sign`` aren't searched."""
-    none = F.array().cast(SPAN)
-    state = F.struct(F.lit(0).alias("at"), none.alias("found"))
-    pairs = F.arrays_zip(F.split(text, pattern).alias("before"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
+def _fold(pairs: Column, seen, kept, none: Column) -> Column:
+    """``seen(start, end, pair)`` of every pair of a match and the text before it for which ``kept(match)`` holds.
 
+    Appending to an array copies it, so matches are gathered in blocks and the blocks
+    in a list: the time grows with the number of matches, not with its square.
+    """
     def step(acc, p):
         start = acc["at"] + F.length(p["before"])
         end = start + F.length(F.coalesce(p["match"], F.lit("")))
-        span = F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"))
-        return F.struct(end.alias("at"), F.when(p["match"].isNotNull() & valid(p["match"]), F.concat(acc["found"], F.array(span)))
+        return F.struct(end.alias("at"), F.when(p["match"].isNotNull() & kept(p["match"]), F.concat(acc["found"], F.array(seen(start, end, p))))
                         .otherwise(acc["found"]).alias("found"))
 
-    return F.when(text.rlike(sign), F.aggregate(pairs, state, step, lambda acc: acc["found"])).otherwise(none)
+    def block(acc, part):
+        inner = F.aggregate(part, F.struct(acc["at"].alias("at"), none.alias("found")), step)
+        # An array of one lets the block's result be named, and so be worked out once.
+        return F.transform(F.array(inner), lambda b: F.struct(b["at"].alias("at"), F.concat(acc["found"], F.array(b["found"])).alias("found")))[0]
+
+    blocks = F.transform(F.array(pairs), lambda all_: F.transform(
+        F.sequence(F.lit(0), F.floor((F.size(all_) - 1) / BLOCK).cast("int")), lambda i: F.slice(all_, i * BLOCK + 1, BLOCK)))[0]
+    return F.aggregate(blocks, F.struct(F.lit(0).alias("at"), F.array(none).alias("found")), block, lambda acc: F.flatten(acc["found"]))
+
+
+def _matches(text: Column, pattern: str, kind: str, valid, sign: str) -> Column:
+    """Spans of leftmost matches for which ``valid`` holds; texts without ``sign`` aren't searched."""
+    none = F.array().cast(SPAN)
+    pairs = F.arrays_zip(F.split(text, pattern).alias("before"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
+    span = lambda start, end, p: F.struct(start.alias("start"), end.alias("end"), F.lit(kind).alias("kind"))
+    return F.when(text.rlike(sign), _fold(pairs, span, valid, none)).otherwise(none)
 
 
 def base_spans(text: Column) -> dict[str, Column]:
@@ -78,9 +93,7 @@ def _candidates(text: Column) -> Column:
     none = F.array().cast("array<struct<start:int,end:int,votes:string,traits:string>>")
     pairs = F.arrays_zip(F.split(text, TOKEN).alias("before"), F.regexp_extract_all(text, F.lit(TOKEN), F.lit(0)).alias("match"))
 
-    def step(acc, p):
-        start = acc["at"] + F.length(p["before"])
-        end = start + F.length(F.coalesce(p["match"], F.lit("")))
+    def seen(start, end, p):
         before, token = F.lower(F.right(p["before"], F.lit(CONTEXT_CHARS))), p["match"]
         # Each labeler says yes, no or nothing.
         by_pattern = F.when(token.rlike(r"^(?:[0-9a-f]{16,}|[A-Z0-9]{16,})$"), "y").when(token.rlike("^[A-Za-z][a-z]*[0-9]{1,4}$"), "n").otherwise("-")
@@ -88,12 +101,10 @@ def _candidates(text: Column) -> Column:
         by_mark = F.when(before.rlike(r"[=:]\s*[\"']?$"), "y").when(before.rlike(r"[\w,.]\s$"), "n").otherwise("-")
         size = F.least(F.floor(F.length(token) / 8), F.lit(5)).cast("string")
         mix = F.concat(*[F.when(token.rlike(c), s).otherwise("") for c, s in (("[A-Z]", "U"), ("[a-z]", "l"), ("[0-9].*[0-9].*[0-9]", "d"))])
-        seen = F.struct(start.alias("start"), end.alias("end"), F.concat(by_pattern, by_word, by_mark).alias("votes"),
+        return F.struct(start.alias("start"), end.alias("end"), F.concat(by_pattern, by_word, by_mark).alias("votes"),
                         F.concat_ws("/", size, mix, by_mark).alias("traits"))
-        return F.struct(end.alias("at"), F.when(token.isNotNull(), F.concat(acc["found"], F.array(seen))).otherwise(acc["found"]).alias("found"))
 
-    state = F.struct(F.lit(0).alias("at"), none.alias("found"))
-    return F.when(text.rlike("[0-9]"), F.aggregate(pairs, state, step, lambda acc: acc["found"])).otherwise(none)
+    return F.when(text.rlike("[0-9]"), _fold(pairs, seen, lambda match: F.lit(True), none)).otherwise(none)
 
 
 def estimate_votes(patterns: dict[str, int], rounds: int = 50) -> dict[str, float]:

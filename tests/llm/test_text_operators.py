@@ -121,6 +121,19 @@ def test_nearest_vectors_equal_brute_force(spark):
         assert [found[q][k] for k in range(1, 8)] == [(i, -s) for s, i in sorted(scores)[:7]]
 
 
+def test_thousands_of_addresses_in_one_text(spark):
+    """Blocks of matches join without gaps; the addresses are made up."""
+    for n in (127, 128, 129, 20_000):
+        words = [f"u{i}@host{i % 7}.org" for i in range(n)]
+        text, at = "é " + " ".join(words) + " end", 2
+        spans = personal_data.find_personal_data(texts(spark, [text, ""]), traits=[]).orderBy("doc_id").collect()
+        want = []
+        for w in words:
+            want.append((at, at + len(w), "email"))
+            at += len(w) + 1
+        assert [tuple(s) for s in spans[0]["spans"]] == want and spans[1]["spans"] == []
+
+
 def test_repeated_vector_ids_are_candidates(spark, monkeypatch, tmp_path):
     """Only a query's own row is left out, not others with its id; chunks lie in several groups."""
     for name, value in (("CHUNK_ROWS", 3), ("QUERY_ROWS", 2), ("GROUP_CHUNKS", 2)):
