@@ -31,6 +31,7 @@ SVMLIGHT_LAYOUTS = ("label", "id label", "id")
 # Quotes are doubled inside quoted fields, which may hold line breaks; a backslash is a letter like any other.
 CSV_DIALECT = {"quote": '"', "escape": '"', "encoding": "UTF-8", "lineSep": "\n",
                "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+CSV_FILE_ROWS = 500_000
 CSV_TABLES = {"patient_events": schemas.EVENTS_FILE, "mortality": OUTCOMES_FILE, "feature_map": VOCABULARY_FILE}
 
 
@@ -79,8 +80,11 @@ def read_vocabulary(spark: SparkSession, path: str, sep: str = ",", header: bool
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True) -> None:
-    """Replace ``path`` with the frame's rows as CSV that ``read_csv`` reads back; null is an empty field."""
-    (df.write.mode("overwrite").options(**CSV_DIALECT).option("header", header).option("quoteAll", True)
+    """Replace ``path`` with the frame's rows as CSV that ``read_csv`` reads back; null is an empty field.
+
+    Files hold at most CSV_FILE_ROWS rows, since ``read_csv`` reads each in one task.
+    """
+    (df.write.mode("overwrite").option("maxRecordsPerFile", CSV_FILE_ROWS).options(**CSV_DIALECT).option("header", header).option("quoteAll", True)
      .option("dateFormat", "yyyy-MM-dd").option("nullValue", "").option("emptyValue", "").csv(path))
 
 

@@ -23,6 +23,13 @@ def test_text_comes_back_exactly(spark, tmp_out, header):
     assert got == sorted((tuple(map(clean, r)) for r in rows * 2), key=lambda r: r[0])
 
 
+def test_large_tables_become_many_files(spark, tmp_out, monkeypatch):
+    monkeypatch.setattr(io, "CSV_FILE_ROWS", 10)
+    io.write_csv(spark.range(95).selectExpr("id idx", "'a,\n' || id event_id").coalesce(1), tmp_out)
+    assert len([f for f in os.listdir(tmp_out) if f.endswith(".csv")]) == 10
+    assert sorted(map(tuple, io.read_vocabulary(spark, tmp_out).collect())) == [(i, f"a,\n{i}") for i in range(95)]
+
+
 def test_lines_that_do_not_fit_are_set_aside(spark, tmp_path):
     """Made-up lines with missing and extra fields, and fields of a wrong type."""
     lines = ["patient_id,death_date,label", "1,2001-02-03,1", "two,2001-02-03,1", "3,2001-02-30,1", "4,2001-02-03", "5,2001-02-03,1,9", "6,03.02.2001,1", "7,,", '8,"2001-02-03","0"']
