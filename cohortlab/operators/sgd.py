@@ -6,9 +6,9 @@ intercept: ``p = sigmoid(w . x)``, each entry's weight gains
 ``1 - 2 * eta * mu``.  The shrink is carried as one scale factor, so a step
 costs only the sample's entries.
 
-A single pass is sequential by nature.  :func:`sequential_sgd` sorts each
-model's samples into one partition, on disk where they are many, and folds them
-batch by batch, so a task holds one batch and the weights.
+A single pass is sequential by nature.  :func:`sequential_sgd` goes through blocks
+of consecutive patients, one after the other: a task sorts a model's samples of one
+block and folds them batch by batch, starting from the weights of the block before.
 :func:`sharded_sgd` runs independent passes on disjoint shards in parallel and
 averages them (Zinkevich et al., 2010), the form that scales out.
 """
@@ -26,6 +26,8 @@ from pyspark.sql import types as T
 from cohortlab.functions.columns import keyed_uniform, sigmoid
 from cohortlab.session import checkpointed, ship_package
 
+PASS_ROWS = 100_000  # samples of one block, more or less
+
 _WEIGHTS = T.StructType([
     T.StructField("model_id", T.IntegerType()),
     T.StructField("feature_id", T.IntegerType()),
@@ -56,8 +58,10 @@ def sgd_pass(ids_list, vals_list, labels, weights: np.ndarray, eta: float, mu: f
     return w
 
 
-def _ordered_passes(samples: DataFrame, n_features: int, eta: float, mu: float) -> DataFrame:
-    """One pass for each ``model_id`` over its samples in patient order."""
+def _ordered_passes(samples: DataFrame, n_features: int, eta: float, mu: float, start: dict[int, np.ndarray] | None = None) -> DataFrame:
+    """One pass for each ``model_id`` over its samples in patient order, from the
+    weights in ``start`` or from zero."""
+    start = start or {}
     ship_package(samples.sparkSession)
 
     def weight_rows(model_id, w):
@@ -72,7 +76,7 @@ def _ordered_passes(samples: DataFrame, n_features: int, eta: float, mu: float)
                 if model_id != current:
                     if current is not None:
                         yield weight_rows(current, w)
-                    current, w = model_id, np.zeros(n_features)
+                    current, w = model_id, np.array(start.get(model_id, np.zeros(n_features)))
                 w = sgd_pass(part["feature_ids"], part["feature_values"], part["label"], w, eta, mu)
         if current is not None:
             yield weight_rows(current, w)
@@ -106,7 +110,17 @@ def sequential_sgd(samples: DataFrame, n_features: int | None = None, eta: float
     if n_features is None:
         samples = checkpointed(samples, "sgd-samples")
         _, n_features = sample_shape(samples)
-    return checkpointed(_ordered_passes(samples, n_features, eta, mu), "sgd-weights")
+    n_blocks = math.ceil(samples.count() / PASS_ROWS)
+    if n_blocks <= 1:
+        return checkpointed(_ordered_passes(samples, n_features, eta, mu), "sgd-weights")
+    blocks = checkpointed(samples.repartitionByRange(n_blocks, "patient_id").withColumn("_block", F.spark_partition_id()), "sgd-blocks")
+    weights: dict[int, np.ndarray] = {}
+    for block in range(n_blocks):
+        after = _ordered_passes(blocks.where(F.col("_block") == block), n_features, eta, mu, weights).toPandas()
+        for model_id, rows in after.groupby("model_id"):
+            weights[int(model_id)] = rows.sort_values("feature_id")["weight"].to_numpy()
+    rows = pd.concat([pd.DataFrame({"model_id": m, "feature_id": np.arange(n_features), "weight": w}) for m, w in weights.items()])
+    return checkpointed(samples.sparkSession.createDataFrame(rows, _WEIGHTS), "sgd-weights")
 
 
 def sharded_sgd(samples: DataFrame, n_features: int, shards: int, eta: float = 0.01,

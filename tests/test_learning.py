@@ -209,6 +209,22 @@ def test_bagged_passes_match_brute_force(spark, small_batches):
         assert list(got) == pytest.approx(list(want))
 
 
+def test_passes_in_blocks_of_patients(spark, monkeypatch):
+    """Each block of a large pass starts from the weights of the one before, for every model."""
+    rows = [(i, i % 2, [i % 4, 4], [0.5, 0.1 * (i % 7)]) for i in range(60, 0, -1)]
+    monkeypatch.setattr(sgd, "PASS_ROWS", 9)
+    single = sgd.sequential_sgd(_samples(spark, rows), None, 0.3, 0.1).orderBy("feature_id").toPandas()["weight"]
+    assert list(single) == pytest.approx(list(brute_pass(rows, 5, 0.3, 0.1)))
+    members = _samples(spark, rows).withColumn("model_id", F.when(F.col("patient_id") < 50, 1).otherwise(2))
+    both = sgd.sequential_sgd(members, 5, 0.3, 0.1).toPandas().sort_values(["model_id", "feature_id"])["weight"]
+    want = [*brute_pass([r for r in rows if r[0] < 50], 5, 0.3, 0.1), *brute_pass([r for r in rows if r[0] >= 50], 5, 0.3, 0.1)]
+    assert list(both) == pytest.approx(want)
+    largest, run = [], sgd._ordered_passes
+    monkeypatch.setattr(sgd, "_ordered_passes", lambda df, *args: largest.append(df.count()) or run(df, *args))
+    sgd.sequential_sgd(_samples(spark, rows), 5)
+    assert sum(largest) == 60 and max(largest) <= 18
+
+
 def test_ensemble_roc_points_match_brute_force(spark, sf0001):
     scored = learning.bagged_ensemble_test(spark, sf0001).toPandas()
     pts = {r["threshold"]: (r["fpr"], r["tpr"]) for r in learning.ensemble_roc_curve_points(spark, sf0001).collect()}
