@@ -139,23 +139,36 @@ def update_centres(batch: DataFrame, centres, decay: float = 1.0, unit: str = "p
     sums = assigned.groupBy("c").agg(
         F.count(F.lit(1)).alias("m"),
         *[F.sum(F.col("p")[j]).alias(f"s{j}") for j in range(dim)]).collect()
-    rows = sum(r["m"] for r in sums)
-    d = decay ** rows if unit == "points" else decay
-    by_c = {r["c"]: r for r in sums}
+    return _moved(centres, {r["c"]: (r["m"], np.array([r[f"s{j}"] for j in range(dim)], dtype=np.float64)) for r in sums}, decay, unit)
+
+
+def _moved(centres, joined: dict, decay: float, unit: str):
+    """The centres after the points in ``joined``: how many joined a centre, and their sum."""
+    d = decay ** sum(m for m, _ in joined.values()) if unit == "points" else decay
     out = []
     for cid, c, n in centres:
-        r = by_c.get(cid)
-        m = r["m"] if r else 0
+        m, s = joined.get(cid, (0, None))
         nd = n * d
         new_n = nd + m
-        if r is None or new_n == 0:
+        if s is None or new_n == 0:
             out.append((cid, [float(x) for x in c], float(new_n)))
             continue
-        s = np.array([r[f"s{j}"] for j in range(dim)], dtype=np.float64)
         out.append((cid, ((np.asarray(c) * nd + s) / new_n).tolist(), float(new_n)))
     return out
 
 
+def updates_in_turn(points: np.ndarray, centres, every: int, decay: float = 1.0, unit: str = "points"):
+    """The centres after each ``every`` of the points, as :func:`update_centres` and
+    :func:`split_dying` give them one batch after the other."""
+    for start in range(0, len(points), every):
+        part = points[start:start + every]
+        places = np.array([c for _, c, _ in centres])
+        near = ((part[:, None, :] - places) ** 2).sum(axis=2).argmin(axis=1)
+        joined = {int(c): (int((near == c).sum()), part[near == c].sum(axis=0)) for c in np.unique(near)}
+        centres = split_dying(_moved(centres, joined, decay, unit))
+        yield centres
+
+
 def split_dying(centres, least_share: float = 1e-8):
     """While the lightest centre weighs less than ``least_share`` of the heaviest, it
     moves right next to the heaviest, and both take half of their joint weight.

@@ -6,15 +6,20 @@ centres of weight 0.5), applies one update (see
 :func:`cohortlab.operators.clustering.update_centres`), brings back a centre
 that has died out and commits the new centres under its own batch id, so a
 replayed batch is never counted twice.
+
+Small updates need no batches of their own: with ``update_every`` a batch's
+patients update the centres in groups of that many, in order of patient_id.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.operators import clustering
-from cohortlab.session import join_path
+from cohortlab.session import join_path, ship_package
 from cohortlab.streaming.events import _run, read_stream
 from cohortlab.streaming.tables import VersionedTable
 
@@ -26,11 +31,30 @@ def _load(spark, tbl, batch_id):
     return [(r["cid"], list(r["centre"]), r["weight"]) for r in rows]
 
 
+def _in_turn(batch: DataFrame, centres, every: int, decay: float, unit: str) -> DataFrame:
+    """``update, cid, centre, weight``: all centres after each group of the batch's patients."""
+    ship_package(batch.sparkSession)
+
+    def run(parts):
+        points = np.array([list(p) for part in parts for p in part["point"]], dtype=np.float64)
+        rows = [(update, *centre) for update, after in enumerate(clustering.updates_in_turn(points, centres, every, decay, unit)) for centre in after]
+        yield pd.DataFrame(rows, columns=["update", "cid", "centre", "weight"])
+
+    return (batch.select("patient_id", "point").coalesce(1).sortWithinPartitions("patient_id")
+            .mapInPandas(run, "update int, cid int, centre array<double>, weight double"))
+
+
 def run_streaming_kmeans(spark: SparkSession, source_dir: str, output_dir: str, checkpoint_dir: str,
                          k: int = clustering.K, decay: float = 1.0, unit: str = "points",
                          seed: int = clustering.SEED, max_files_per_trigger: int | None = None,
-                         available_now: bool = True):
+                         available_now: bool = True, update_every: int | None = None):
+    """Keep ``k`` centres current in the table ``centres``.
+
+    With ``update_every`` one task goes through each batch, so ``max_files_per_trigger``
+    should bound it; the table ``updates`` keeps the centres after every group.
+    """
     state = VersionedTable(join_path(output_dir, "centres"))
+    updates = VersionedTable(join_path(output_dir, "updates"))
 
     def each(batch: DataFrame, batch_id: int) -> None:
         prev = state.latest(spark, before=batch_id)
@@ -41,6 +65,11 @@ def run_streaming_kmeans(spark: SparkSession, source_dir: str, output_dir: str,
             centres = clustering.random_centres(k, len(first["point"]), seed)
         else:
             return
+        if first is not None and update_every:
+            updates.write(_in_turn(batch, centres, update_every, decay, unit), batch_id)
+            done = updates.read(spark, batch_id)
+            state.write(done.where(F.col("update") == done.agg(F.max("update")).first()[0]).drop("update"), batch_id)
+            return
         if first is not None:
             centres = clustering.split_dying(clustering.update_centres(batch, centres, decay, unit))
         state.write(spark.createDataFrame(centres, "cid int, centre array<double>, weight double"), batch_id)

@@ -199,6 +199,22 @@ def test_streaming_kmeans_matches_sequential_updates(spark, tmp_path):
     assert assigned.count() == 40
 
 
+def test_small_updates_within_a_batch(spark, tmp_path):
+    """One file of many small groups gives the same centres as a batch for each group."""
+    pts = [(f"p{i:03}", [float(i % 7), float((i * 3) % 5)]) for i in range(95)]
+    src, out, ck = (str(tmp_path / name) for name in ("points", "out", "ck"))
+    spark.createDataFrame(pts[::-1], skm.POINTS).coalesce(1).write.parquet(src)
+    for _ in range(2):  # running it again counts nothing twice
+        skm.run_streaming_kmeans(spark, src, out, ck, decay=0.9, update_every=10)
+    want = clustering.random_centres(3, 2)
+    for i in range(0, 95, 10):
+        want = clustering.split_dying(clustering.update_centres(spark.createDataFrame(pts[i:i + 10], skm.POINTS), want, 0.9))
+    table = skm.VersionedTable(os.path.join(out, "centres"))
+    for (_, c1, w1), (_, c2, w2) in zip(skm._load(spark, table, table.latest(spark)), want, strict=True):
+        assert c1 == pytest.approx(c2) and w1 == pytest.approx(w2)
+    assert skm.VersionedTable(os.path.join(out, "updates")).read_latest(spark).count() == 30
+
+
 def test_keyed_table_compaction_and_replay(spark, tmp_path):
     from cohortlab.streaming.tables import KeyedTable
     tbl = KeyedTable(str(tmp_path / "t"), ["k"], compact_every=2)
